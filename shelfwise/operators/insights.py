@@ -70,3 +70,47 @@ def pair_scorecard(log: DataFrame) -> DataFrame:
         "avg_lag_days",
         "deliveries_count",
     )
+
+
+# Plain-SQL statements of what the dashboard tables return (see shelfwise.functions.sqltext).
+from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql  # noqa: E402
+from shelfwise.operators.replenishment import _DELIVERIES_SQL  # noqa: E402
+from shelfwise.operators.stock import STORE_PRODUCT_VELOCITY_SQL, UNDERSTOCK_RATE_SQL  # noqa: E402
+from shelfwise.operators.turnover import TURNOVER_CLASSES_SQL  # noqa: E402
+
+TOP_UNDERSTOCKED_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY store_id ORDER BY understock_pct DESC, product_id) AS INTEGER) AS rank
+FROM ({UNDERSTOCK_RATE_SQL}) WHERE understock_pct > 0
+QUALIFY rank <= 5"""
+
+MOVEMENT_VS_DOH_SQL = f"""
+SELECT v.movement_category AS velocity_category, t.movement_category AS doh_category,
+       CAST(count(*) AS BIGINT) AS pair_months, {exact_mean_sql('t.days_on_hand')} AS avg_days_on_hand
+FROM ({TURNOVER_CLASSES_SQL}) t JOIN ({STORE_PRODUCT_VELOCITY_SQL}) v USING (store_id, product_id)
+GROUP BY ALL"""
+
+_COMPARISON_SQL = """
+WITH {log},
+t AS (SELECT {by}, CAST(sum(units_sold) AS BIGINT) AS total_units_sold, {mean_inv} AS avg_inventory,
+             {pct} AS understock_pct
+      FROM log GROUP BY {by})
+SELECT *, CAST(rank() OVER (ORDER BY total_units_sold DESC NULLS LAST) AS INTEGER) AS sales_rank FROM t"""
+
+STORE_COMPARISON_SQL = _COMPARISON_SQL.format(
+    log=LOG_SQL,
+    by="store_id",
+    mean_inv=exact_mean_sql("inventory_level"),
+    pct=exact_ratio_sql(
+        "100 * count(*) FILTER (WHERE inventory_level < demand_forecast)",
+        "count(*) FILTER (WHERE inventory_level IS NOT NULL AND demand_forecast IS NOT NULL)",
+    ),
+)
+REGION_COMPARISON_SQL = STORE_COMPARISON_SQL.replace("store_id", "region")
+
+PAIR_SCORECARD_SQL = f"""
+WITH {LOG_SQL}, {_DELIVERIES_SQL}
+SELECT u.store_id, u.product_id, u.total_days, u.understock_pct, v.avg_units_sold_per_day, v.movement_category,
+       l.avg_lag_days, l.deliveries_count
+FROM ({UNDERSTOCK_RATE_SQL}) u
+JOIN ({STORE_PRODUCT_VELOCITY_SQL}) v USING (store_id, product_id)
+LEFT JOIN lead l USING (store_id, product_id)"""

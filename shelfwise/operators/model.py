@@ -216,3 +216,61 @@ __all__ = [
     "swap_keys",
     "FACT_COLUMNS",
 ]
+
+
+# Plain-SQL statements of what the model tables hold (see shelfwise.functions.sqltext).
+from shelfwise.functions.sqltext import DIMENSIONS_SQL, LOG_SQL  # noqa: E402
+
+DIM_STORE_SQL = f"WITH {DIMENSIONS_SQL} SELECT * FROM dim_store"
+DIM_PRODUCT_SQL = f"WITH {DIMENSIONS_SQL} SELECT * FROM dim_product"
+DIM_WEATHER_SQL = f"WITH {DIMENSIONS_SQL} SELECT * FROM dim_weather"
+DIM_SEASON_SQL = f"WITH {DIMENSIONS_SQL} SELECT * FROM dim_season"
+PRODUCT_CATALOG_SQL = f"WITH {DIMENSIONS_SQL} SELECT * FROM dim_product ORDER BY category ASC NULLS LAST"
+
+FACT_INVENTORY_LOG_SQL = f"""
+WITH {LOG_SQL}, {DIMENSIONS_SQL}
+SELECT l.log_date, s.store_key, p.product_key, l.inventory_level AS inventory, l.units_sold,
+       l.units_ordered AS units_ord, l.demand_forecast AS demand, l.price, l.discount, w.weather_key,
+       l.holiday_promotion AS holiday_flag, l.competitor_pricing AS competition, se.season_key
+FROM log l
+JOIN dim_store s ON l.store_id = s.store_id AND l.region = s.region
+JOIN dim_product p ON l.product_id = p.product_id AND l.category = p.category
+JOIN dim_weather w ON l.weather_condition = w.weather_type
+JOIN dim_season se ON l.seasonality = se.season_name"""
+
+ORDERED_LOG_SQL = f"SELECT * FROM ({FACT_INVENTORY_LOG_SQL}) ORDER BY log_date, store_key, product_key"
+
+CONSTRAINT_REPORT_SQL = f"""
+WITH {DIMENSIONS_SQL},
+fact AS (
+  SELECT f.log_date, s.store_key, p.product_key, w.weather_key, se.season_key
+  FROM inventory_feed f
+  JOIN dim_store s ON f.store_id = s.store_id AND f.region = s.region
+  JOIN dim_product p ON f.product_id = p.product_id AND f.category = p.category
+  JOIN dim_weather w ON f.weather_condition = w.weather_type
+  JOIN dim_season se ON f.seasonality = se.season_name),
+log_keys AS (SELECT log_date, store_key, product_key, count(*) AS n FROM fact GROUP BY ALL),
+dim_counts AS (
+  SELECT 'store' AS table_name, 'store_pk' AS constraint_name,
+         (SELECT coalesce(sum(n) FILTER (WHERE n > 1 OR store_key IS NULL), 0) FROM (SELECT store_key, count(*) n FROM dim_store GROUP BY ALL)) AS violations
+  UNION ALL SELECT 'store', 'store_unique',
+         (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM (SELECT store_id, region, count(*) n FROM dim_store WHERE store_id IS NOT NULL AND region IS NOT NULL GROUP BY ALL))
+  UNION ALL SELECT 'product', 'product_pk',
+         (SELECT coalesce(sum(n) FILTER (WHERE n > 1 OR product_key IS NULL), 0) FROM (SELECT product_key, count(*) n FROM dim_product GROUP BY ALL))
+  UNION ALL SELECT 'product', 'product_unique',
+         (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM (SELECT product_id, category, count(*) n FROM dim_product WHERE product_id IS NOT NULL AND category IS NOT NULL GROUP BY ALL))
+  UNION ALL SELECT 'weather_condition', 'weather_pk',
+         (SELECT coalesce(sum(n) FILTER (WHERE n > 1 OR weather_key IS NULL), 0) FROM (SELECT weather_key, count(*) n FROM dim_weather GROUP BY ALL))
+  UNION ALL SELECT 'weather_condition', 'weather_unique',
+         (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM (SELECT weather_type, count(*) n FROM dim_weather WHERE weather_type IS NOT NULL GROUP BY ALL))
+  UNION ALL SELECT 'season', 'season_pk',
+         (SELECT coalesce(sum(n) FILTER (WHERE n > 1 OR season_key IS NULL), 0) FROM (SELECT season_key, count(*) n FROM dim_season GROUP BY ALL))
+  UNION ALL SELECT 'season', 'season_unique',
+         (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM (SELECT season_name, count(*) n FROM dim_season WHERE season_name IS NOT NULL GROUP BY ALL))
+  UNION ALL SELECT 'inventory_log', 'log_pk',
+         (SELECT coalesce(sum(n) FILTER (WHERE n > 1 OR log_date IS NULL OR store_key IS NULL OR product_key IS NULL), 0) FROM log_keys)
+  UNION ALL SELECT 'inventory_log', 'log_store_fk', (SELECT count(*) FROM fact WHERE store_key IS NOT NULL AND store_key NOT IN (SELECT store_key FROM dim_store))
+  UNION ALL SELECT 'inventory_log', 'log_product_fk', (SELECT count(*) FROM fact WHERE product_key IS NOT NULL AND product_key NOT IN (SELECT product_key FROM dim_product))
+  UNION ALL SELECT 'inventory_log', 'log_weather_fk', (SELECT count(*) FROM fact WHERE weather_key IS NOT NULL AND weather_key NOT IN (SELECT weather_key FROM dim_weather))
+  UNION ALL SELECT 'inventory_log', 'log_season_fk', (SELECT count(*) FROM fact WHERE season_key IS NOT NULL AND season_key NOT IN (SELECT season_key FROM dim_season)))
+SELECT table_name, constraint_name, CAST(violations AS BIGINT) AS violations FROM dim_counts"""

@@ -135,3 +135,58 @@ __all__ = [
     "store_region_conflicts",
     "PAIR",
 ]
+
+
+# Plain-SQL statements of what the feed audits return (see shelfwise.functions.sqltext).
+from shelfwise.functions.sqltext import LOG_SQL  # noqa: E402
+
+_FEED_COLUMNS = [
+    "log_date", "store_id", "product_id", "category", "region", "inventory_level", "units_sold", "units_ordered",
+    "demand_forecast", "price", "discount", "weather_condition", "holiday_promotion", "competitor_pricing",
+    "seasonality", "loaded_at", "source_file",
+]
+
+FEED_DUPLICATE_ROWS_SQL = """
+SELECT log_date, store_id, region, product_id, category, loaded_at, source_file, CAST(count(*) AS BIGINT) AS copies
+FROM inventory_feed GROUP BY ALL HAVING count(*) > 1""".replace(
+    "GROUP BY ALL", "GROUP BY " + ", ".join(_FEED_COLUMNS)
+)
+
+LATE_ARRIVALS_SQL = """
+SELECT log_date, store_id, product_id, loaded_at, source_file,
+       CAST(date_diff('day', log_date, CAST(timezone('UTC', loaded_at) AS DATE)) AS INTEGER) AS delay_days
+FROM inventory_feed
+WHERE log_date IS NOT NULL AND date_diff('day', log_date, CAST(timezone('UTC', loaded_at) AS DATE)) > 2"""
+
+FEED_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    + (f"CAST(count(*) FILTER (WHERE {c} < 0) AS BIGINT)" if c in NUMERIC_FEED_COLUMNS else "CAST(NULL AS BIGINT)")
+    + " AS negative_count FROM inventory_feed"
+    for c in _FEED_COLUMNS
+)
+
+STORE_REGION_CONFLICTS_SQL = """
+SELECT store_id, list_sort(list(DISTINCT region)) AS regions, CAST(count(*) AS BIGINT) AS rows
+FROM inventory_feed WHERE region IS NOT NULL GROUP BY store_id HAVING count(DISTINCT region) > 1"""
+
+PRODUCT_CATEGORY_CHANGES_SQL = f"""
+WITH {LOG_SQL},
+s AS (SELECT product_id, category, min(log_date) AS first_date, max(log_date) AS last_date, CAST(count(*) AS BIGINT) AS rows
+      FROM log GROUP BY ALL)
+SELECT * FROM s WHERE product_id IN (SELECT product_id FROM s GROUP BY product_id HAVING count(*) > 1)"""
+
+CORRECTION_AUDIT_SQL = """
+WITH v AS (
+  SELECT DISTINCT log_date, store_id, region, product_id, category, loaded_at, units_sold, inventory_level
+  FROM inventory_feed
+  WHERE log_date IS NOT NULL AND store_id IS NOT NULL AND region IS NOT NULL AND product_id IS NOT NULL AND category IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY log_date, store_id, region, product_id, category ORDER BY loaded_at) AS first_rank,
+            row_number() OVER (PARTITION BY log_date, store_id, region, product_id, category ORDER BY loaded_at DESC) AS last_rank,
+            count(*) OVER (PARTITION BY log_date, store_id, region, product_id, category) AS versions
+  FROM v)
+SELECT f.log_date, f.store_id, f.region, f.product_id, f.category, CAST(f.versions AS BIGINT) AS versions,
+       f.loaded_at AS first_loaded_at, l.loaded_at AS last_loaded_at, f.units_sold AS units_sold_first,
+       l.units_sold AS units_sold_last, f.inventory_level AS inventory_first, l.inventory_level AS inventory_last
+FROM r f JOIN r l USING (log_date, store_id, region, product_id, category)
+WHERE f.first_rank = 1 AND l.last_rank = 1 AND f.versions > 1"""

@@ -163,3 +163,79 @@ def forecast_accuracy(log: DataFrame) -> DataFrame:
         ratio(F.sum(F.abs(err)), F.count(F.lit(1))).alias("mae"),
         ratio(F.sum(F.abs(err)) * 100, F.sum("units_sold")).alias("wape_pct"),
     )
+
+
+# Plain-SQL statements of what the sales reports return (see shelfwise.functions.sqltext).
+from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql  # noqa: E402
+
+_PER_DAY_SQL = exact_ratio_sql("sum(units_sold)", "count(DISTINCT log_date)")
+
+QUARTERLY_CATEGORY_SALES_SQL = f"""
+WITH {LOG_SQL}
+SELECT store_id, category, CAST(year(log_date) AS INTEGER) AS year, CAST(quarter(log_date) AS INTEGER) AS quarter,
+       CAST(sum(units_sold) AS BIGINT) AS total_units_sold
+FROM log GROUP BY ALL ORDER BY 1, 2, 3, 4"""
+
+SEASONAL_CATEGORY_SALES_SQL = f"""
+WITH {LOG_SQL}
+SELECT store_id, category, seasonality AS season_name, CAST(year(log_date) AS INTEGER) AS year,
+       CAST(sum(units_sold) AS BIGINT) AS total_units_sold
+FROM log GROUP BY ALL"""
+
+SALES_VS_DEMAND_SQL = f"""
+WITH {LOG_SQL}
+SELECT store_id, product_id, {exact_mean_sql('units_sold')} AS avg_units_sold, {exact_mean_sql('demand_forecast')} AS avg_demand
+FROM log GROUP BY store_id, product_id, category"""
+
+PROMOTION_SALES_SQL = f"""
+WITH {LOG_SQL}
+SELECT store_id, product_id, category, holiday_promotion AS is_promoted, {_PER_DAY_SQL} AS avg_units_sold_per_day
+FROM log GROUP BY store_id, product_id, category, holiday_promotion"""
+
+WEATHER_SALES_SQL = f"""
+WITH {LOG_SQL}
+SELECT store_id, product_id, category, weather_condition AS weather_type, {_PER_DAY_SQL} AS avg_units_sold_per_day
+FROM log GROUP BY store_id, product_id, category, weather_condition"""
+
+PROMOTION_UPLIFT_SQL = f"""
+WITH {LOG_SQL},
+p AS (SELECT store_id, product_id, category, holiday_promotion AS is_promoted, {_PER_DAY_SQL} AS v
+      FROM log WHERE holiday_promotion IS NOT NULL GROUP BY ALL)
+SELECT a.store_id, a.product_id, a.category, a.v AS promoted_per_day, b.v AS regular_per_day,
+       {exact_ratio_sql('100 * (a.v - b.v)', 'b.v')} AS uplift_pct
+FROM p a JOIN p b ON a.store_id = b.store_id AND a.product_id = b.product_id AND a.category = b.category
+WHERE a.is_promoted AND NOT b.is_promoted"""
+
+PRICE_POSITION_SQL = f"""
+WITH {LOG_SQL},
+s AS (SELECT store_id, product_id, category, sum(price) AS s1, count(price) AS n1,
+             sum(competitor_pricing) AS s2, count(competitor_pricing) AS n2 FROM log GROUP BY ALL)
+SELECT store_id, product_id, category, {exact_ratio_sql('s1', 'n1')} AS your_price, {exact_ratio_sql('s2', 'n2')} AS competitor_price,
+       CASE WHEN n1 > 0 AND n2 > 0 THEN {exact_ratio_sql('s1 * n2 - s2 * n1', 'n1 * n2')} END AS price_gap,
+       CASE WHEN n1 > 0 AND n2 > 0 AND s1 * n2 < s2 * n1 THEN 'You are cheaper'
+            WHEN n1 > 0 AND n2 > 0 AND s1 * n2 > s2 * n1 THEN 'Competitor is cheaper' ELSE 'Same price' END AS price_position
+FROM s"""
+
+DAILY_STORE_SALES_SQL = f"""
+WITH {LOG_SQL}
+SELECT store_id, log_date, CAST(sum(units_sold) AS BIGINT) AS total_units_sold, CAST(count(*) AS BIGINT) AS log_rows
+FROM log GROUP BY ALL"""
+
+_GROSS_SQL = (
+    "sum(CAST(units_sold AS HUGEINT) * CAST(price * 10000 AS HUGEINT) * CAST((100 - discount) * 10000 AS HUGEINT))"
+)
+
+MONTHLY_CATEGORY_REGION_SALES_SQL = f"""
+WITH {LOG_SQL}
+SELECT region, category, date_trunc('month', log_date)::DATE AS month, CAST(sum(units_sold) AS BIGINT) AS total_units_sold,
+       CAST({exact_ratio_sql(_GROSS_SQL, '10000000000')} AS DECIMAL(22,2)) AS revenue,
+       CAST(count(DISTINCT store_id) AS BIGINT) AS stores
+FROM log GROUP BY ALL"""
+
+FORECAST_ACCURACY_SQL = f"""
+WITH {LOG_SQL},
+c AS (SELECT store_id, product_id, units_sold, demand_forecast - units_sold AS e FROM log
+      WHERE units_sold IS NOT NULL AND demand_forecast IS NOT NULL)
+SELECT store_id, product_id, CAST(count(*) AS BIGINT) AS compared_rows, {exact_ratio_sql('sum(e)', 'count(*)')} AS bias,
+       {exact_ratio_sql('sum(abs(e))', 'count(*)')} AS mae, {exact_ratio_sql('100 * sum(abs(e))', 'sum(units_sold)')} AS wape_pct
+FROM c GROUP BY ALL"""

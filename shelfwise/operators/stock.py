@@ -155,3 +155,73 @@ def understock_streaks(log: DataFrame) -> DataFrame:
         F.date_from_unix_date(-F.col("best.neg_start")).alias("streak_start"),
         "understocked_dates",
     )
+
+
+# Plain-SQL statements of what the stock reports return (see shelfwise.functions.sqltext).
+from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql  # noqa: E402
+
+_FLAG_SQL = "CASE WHEN inventory_level < demand_forecast THEN 1 WHEN inventory_level IS NOT NULL AND demand_forecast IS NOT NULL THEN 0 END"
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH {LOG_SQL}
+SELECT store_id, product_id, log_date AS last_updated, inventory_level AS inventory, demand_forecast AS demand
+FROM log WHERE log_date = (SELECT max(log_date) FROM log) ORDER BY store_id, product_id"""
+
+UNDERSTOCK_EVENTS_SQL = f"""
+WITH {LOG_SQL}
+SELECT log_date, store_id, product_id, inventory_level AS inventory, demand_forecast AS demand,
+       CAST(inventory_level - demand_forecast AS DECIMAL(18,4)) AS inventory_gap
+FROM log WHERE inventory_level < demand_forecast"""
+
+UNDERSTOCK_RATE_SQL = f"""
+WITH {LOG_SQL},
+counts AS (SELECT store_id, product_id, count(*) AS total_days, sum({_FLAG_SQL}) AS understock_days FROM log GROUP BY ALL)
+SELECT store_id, product_id, CAST(total_days AS BIGINT) AS total_days, CAST(understock_days AS BIGINT) AS understock_days,
+       {exact_ratio_sql('100 * understock_days', 'total_days')} AS understock_pct
+FROM counts"""
+
+_VELOCITY_CLASS_SQL = """CASE WHEN avg_units_sold_per_day >= 100 THEN 'Fast-Moving'
+       WHEN avg_units_sold_per_day >= 90 THEN 'Medium-Moving' ELSE 'Slow-Moving' END"""
+
+PRODUCT_VELOCITY_SQL = f"""
+WITH {LOG_SQL},
+m AS (SELECT product_id, {exact_mean_sql('units_sold')} AS avg_units_sold_per_day FROM log GROUP BY ALL)
+SELECT product_id, avg_units_sold_per_day, {_VELOCITY_CLASS_SQL} AS movement_category FROM m"""
+
+STORE_PRODUCT_VELOCITY_SQL = f"""
+WITH {LOG_SQL},
+m AS (SELECT store_id, product_id, {exact_mean_sql('units_sold')} AS avg_units_sold_per_day FROM log GROUP BY ALL)
+SELECT store_id, product_id, avg_units_sold_per_day, {_VELOCITY_CLASS_SQL} AS movement_category FROM m"""
+
+STOCK_HISTORY_SQL = f"""
+WITH {LOG_SQL}
+SELECT log_date, store_id, product_id, units_sold, inventory_level AS inventory, units_ordered AS units_ord
+FROM log ORDER BY store_id, product_id, log_date DESC"""
+
+STOCKOUT_DAYS_SQL = f"""
+WITH {LOG_SQL},
+c AS (SELECT store_id, product_id, date_trunc('month', log_date)::DATE AS month,
+             count(DISTINCT log_date) AS logged_dates,
+             count(DISTINCT CASE WHEN inventory_level = 0 THEN log_date END) AS stockout_dates
+      FROM log GROUP BY ALL)
+SELECT store_id, product_id, month, CAST(logged_dates AS BIGINT) AS logged_dates, CAST(stockout_dates AS BIGINT) AS stockout_dates,
+       {exact_ratio_sql('100 * stockout_dates', 'logged_dates')} AS stockout_pct
+FROM c"""
+
+LOGGING_GAPS_SQL = f"""
+WITH {LOG_SQL}
+SELECT store_id, product_id, min(log_date) AS first_date, max(log_date) AS last_date,
+       CAST(count(DISTINCT log_date) AS BIGINT) AS logged_days,
+       CAST(date_diff('day', min(log_date), max(log_date)) + 1 - count(DISTINCT log_date) AS BIGINT) AS missing_days
+FROM log GROUP BY store_id, product_id"""
+
+UNDERSTOCK_STREAKS_SQL = f"""
+WITH {LOG_SQL},
+d AS (SELECT DISTINCT store_id, product_id, log_date FROM log WHERE inventory_level < demand_forecast),
+i AS (SELECT *, log_date - CAST(row_number() OVER (PARTITION BY store_id, product_id ORDER BY log_date) AS INTEGER) AS island FROM d),
+r AS (SELECT store_id, product_id, island, count(*) AS len, min(log_date) AS start FROM i GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY store_id, product_id ORDER BY len DESC, start) AS rk,
+                  sum(len) OVER (PARTITION BY store_id, product_id) AS total FROM r)
+SELECT store_id, product_id, CAST(len AS INTEGER) AS longest_streak_days, start AS streak_start,
+       CAST(total AS BIGINT) AS understocked_dates
+FROM ranked WHERE rk = 1"""

@@ -86,3 +86,43 @@ def turnover_extremes(log: DataFrame, n: int = 5, period_days: int = 365) -> Dat
             .select("month", F.lit(side).alias("side"), F.col("rank").cast("int"), "store_id", "product_id", "turnover_ratio")
         )
     return sides[0].unionByName(sides[1])
+
+
+# Plain-SQL statements of what the turnover reports return (see shelfwise.functions.sqltext).
+from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql  # noqa: E402
+
+_TURNOVER_SQL = """
+monthly AS (
+  SELECT store_id, product_id, date_trunc('month', log_date)::DATE AS month,
+         CAST(sum(units_sold) AS BIGINT) AS total_units_sold, {mean_inv} AS avg_inventory
+  FROM log GROUP BY ALL),
+turnover AS (
+  SELECT *, CASE WHEN avg_inventory <> 0 THEN {turn} END AS turnover_ratio,
+            CASE WHEN avg_inventory <> 0 AND total_units_sold <> 0 THEN {doh} END AS days_on_hand
+  FROM monthly)""".format(
+    mean_inv=exact_mean_sql("inventory_level"),
+    turn=exact_ratio_sql("total_units_sold", "avg_inventory"),
+    doh=exact_ratio_sql("365 * avg_inventory", "total_units_sold"),
+)
+
+MONTHLY_TURNOVER_SQL = f"""
+WITH {LOG_SQL}, {_TURNOVER_SQL}
+SELECT store_id, product_id, month, total_units_sold, avg_inventory, turnover_ratio, days_on_hand
+FROM turnover WHERE month = DATE '2022-01-01'"""
+
+TURNOVER_CLASSES_SQL = f"""
+WITH {LOG_SQL}, {_TURNOVER_SQL}
+SELECT store_id, product_id, month, days_on_hand, turnover_ratio,
+       CASE WHEN days_on_hand < 18 THEN 'Fast-Moving' WHEN days_on_hand BETWEEN 18 AND 20 THEN 'Medium-Moving'
+            ELSE 'Slow-Moving' END AS movement_category
+FROM turnover"""
+
+TURNOVER_EXTREMES_SQL = f"""
+WITH {LOG_SQL}, {_TURNOVER_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY turnover_ratio DESC, store_id, product_id) AS fast_rank,
+            row_number() OVER (PARTITION BY month ORDER BY turnover_ratio ASC, store_id, product_id) AS slow_rank
+  FROM turnover WHERE turnover_ratio IS NOT NULL)
+SELECT month, 'fastest' AS side, CAST(fast_rank AS INTEGER) AS rank, store_id, product_id, turnover_ratio FROM ranked WHERE fast_rank <= 5
+UNION ALL
+SELECT month, 'slowest', CAST(slow_rank AS INTEGER), store_id, product_id, turnover_ratio FROM ranked WHERE slow_rank <= 5"""
