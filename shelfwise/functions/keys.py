@@ -21,12 +21,20 @@ def number_rows(df: DataFrame, order_cols: list[str], key_name: str, start: int
 
     ``df`` must not repeat a value of ``order_cols``.  Columns come out as
     ``key_name`` followed by the columns of ``df``.
+
+    Each range partition is sorted and its rows get a local index in the same
+    pass (``monotonically_increasing_id`` minus the partition's base); after the
+    checkpoint fixes that layout, the key is the local index plus the number of
+    rows in all earlier ranges.  No window and no further shuffle is needed.
     """
     ensure_checkpoint_dir(df.sparkSession)
     order = [F.col(c).asc_nulls_last() for c in order_cols]
+    part = F.spark_partition_id()
     ranged = (
         df.repartitionByRange(*order)
-        .withColumn("_range", F.spark_partition_id())
+        .sortWithinPartitions(*order)
+        .withColumn("_range", part)
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
         .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
@@ -38,8 +46,7 @@ def number_rows(df: DataFrame, order_cols: list[str], key_name: str, start: int
             F.lit(0),
         ).alias("_offset"),
     )
-    within = Window.partitionBy("_range").orderBy(*order)
     numbered = ranged.join(F.broadcast(offsets), "_range").withColumn(
-        key_name, (F.col("_offset") + F.row_number().over(within) + F.lit(start - 1)).cast("bigint")
+        key_name, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("bigint")
     )
     return numbered.select(key_name, *df.columns)
