@@ -79,8 +79,13 @@ def dim_season(feed: DataFrame) -> DataFrame:
     return _dimension(feed, "season")
 
 
-def swap_keys(rows: DataFrame, store: DataFrame, product: DataFrame, weather: DataFrame, season: DataFrame) -> DataFrame:
-    """Replace natural keys of feed-shaped ``rows`` by surrogate keys; rename measures."""
+def swap_keys(
+    rows: DataFrame, store: DataFrame, product: DataFrame, weather: DataFrame, season: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Replace natural keys of feed-shaped ``rows`` by surrogate keys; rename measures.
+
+    ``keep`` names extra columns of ``rows`` carried through after the fact columns.
+    """
     joined = (
         rows.join(store, ["store_id", "region"])
         .join(product, ["product_id", "category"])
@@ -102,6 +107,7 @@ def swap_keys(rows: DataFrame, store: DataFrame, product: DataFrame, weather: Da
         F.col("holiday_promotion").alias("holiday_flag"),
         F.col("competitor_pricing").alias("competition"),
         "season_key",
+        *keep,
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import approx, insights, model, quality, replenishment, sales, stock, turnover
+from shelfwise.operators import approx, forecast, insights, model, quality, replenishment, sales, stock, turnover
 from shelfwise.operators.log import inventory_log
 from shelfwise.sources import read_feed, read_table
 
@@ -228,3 +228,12 @@ def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_products(_log(spark, folder))
+
+
+# Forecasting
+def demand_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.demand_forecast_model(_log(spark, folder))
+
+
+def predictive_reorder_points(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.predictive_reorder_points(_log(spark, folder))
