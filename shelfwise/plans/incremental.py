@@ -9,7 +9,7 @@ increasing order:
    dimension tables.  Existing keys are never renumbered.
 2. Each batch's log rows are keyed and upserted into the fact: a fact row is
    replaced by a version with a later ``loaded_at``.
-3. After each step a progress marker is written.  A restarted run skips the
+3. After each batch a progress marker is written.  A restarted run skips the
    finished steps and resumes at the first unfinished one, so no row is lost or
    doubled.  Every step writes its own partition with an overwrite, so a step
    interrupted half-way is simply redone.
@@ -17,6 +17,8 @@ increasing order:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,43 +70,54 @@ class ModelLoader:
             )
         self._mark("seed")
 
-    def _extend_dimensions(self, rows: DataFrame, run: str) -> None:
-        step = f"dims:{run}"
-        if step in self._done():
-            return
+    def _extend_dimensions(self, rows: DataFrame) -> None:
+        """Append keys for natural keys of ``rows`` that the dimensions lack.
+
+        Idempotent: after a stop, keys already appended are found and not
+        numbered again.  Each append is one atomic job into a new partition.
+        """
         for name, (source, names, key) in DIMENSIONS.items():
             current = self.dimension(name)
             values = rows.select([F.col(s).alias(n) for s, n in zip(source, names)]).distinct()
             # Set difference compares nulls as equal, as natural keys require.
             missing = values.subtract(current.select(*names))
+            if missing.isEmpty():
+                continue
             top = current.agg(F.max(key).alias("m")).collect()[0]["m"] or 0
             added = number_rows(missing, names, key, start=top + 1)
-            added.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "run"
-            ).parquet(f"{self.root}/{DIMENSION_TABLES[name]}")
-        self._mark(step)
+            added.withColumn("run", F.lit(uuid.uuid4().hex)).write.mode("append").partitionBy("run").parquet(
+                f"{self.root}/{DIMENSION_TABLES[name]}"
+            )
 
     # load
-    def load(self, feed: DataFrame, batch_of=arrival_month, run: str = "run") -> None:
-        """Load every batch of ``feed`` not loaded before, in increasing batch order."""
+    def load(self, feed: DataFrame, batch_of=arrival_month, max_batches: int | None = None) -> None:
+        """Load the batches of ``feed`` not loaded before, in increasing batch order.
+
+        New natural keys of all pending batches are added first, so keys follow
+        binary natural-key order within a run.  ``max_batches`` ends the run
+        after that many batches; the next run continues where it ended.
+        """
         done = self._done()
         batched = feed.withColumn("_batch", batch_of(feed))
         batches = sorted(r["_batch"] for r in batched.select("_batch").distinct().collect())
         pending = [b for b in batches if f"fact:{b}" not in done]
         if not pending:
             return
-        self._extend_dimensions(batched.where(F.col("_batch").isin(pending)), run)
+        self._extend_dimensions(batched.where(F.col("_batch").isin(pending)))
         dims = {name: self.dimension(name) for name in DIMENSIONS}
+        loaded = 0
         for number, batch in enumerate(batches):
             if batch not in pending:
                 continue
+            if max_batches is not None and loaded >= max_batches:
+                return
             rows = batched.where((F.col("_batch") == batch) & all_present(LOG_REQUIRED)).drop("_batch")
-            newest = latest_versions(rows)
             keyed = swap_keys(
-                newest, dims["store"], dims["product"], dims["weather_condition"], dims["season"], keep=("loaded_at",)
+                latest_versions(rows), dims["store"], dims["product"], dims["weather_condition"], dims["season"], keep=("loaded_at",)
             )
             self.fact.write_batch(keyed, number)
             self._mark(f"fact:{batch}")
+            loaded += 1
 
     def current_fact(self) -> DataFrame:
         return self.fact.current(self.spark).select(*FACT_COLUMNS)
