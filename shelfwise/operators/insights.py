@@ -16,6 +16,10 @@ from shelfwise.operators.replenishment import lead_times
 from shelfwise.operators.stock import store_product_velocity_unsorted, understock_rate_unsorted, understocked
 from shelfwise.operators.turnover import turnover_classes_unsorted
 from shelfwise.schema import PAIR
+from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql
+from shelfwise.operators.replenishment import _DELIVERIES_SQL
+from shelfwise.operators.stock import STORE_PRODUCT_VELOCITY_SQL, UNDERSTOCK_RATE_SQL
+from shelfwise.operators.turnover import TURNOVER_CLASSES_SQL
 
 
 def top_understocked(log: DataFrame, n: int = 5) -> DataFrame:
@@ -73,10 +77,6 @@ def pair_scorecard(log: DataFrame) -> DataFrame:
 
 
 # Plain-SQL statements of what the dashboard tables return (see shelfwise.functions.sqltext).
-from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql  # noqa: E402
-from shelfwise.operators.replenishment import _DELIVERIES_SQL  # noqa: E402
-from shelfwise.operators.stock import STORE_PRODUCT_VELOCITY_SQL, UNDERSTOCK_RATE_SQL  # noqa: E402
-from shelfwise.operators.turnover import TURNOVER_CLASSES_SQL  # noqa: E402
 
 TOP_UNDERSTOCKED_SQL = f"""
 SELECT *, CAST(row_number() OVER (PARTITION BY store_id ORDER BY understock_pct DESC, product_id) AS INTEGER) AS rank

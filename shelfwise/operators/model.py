@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.keys import number_rows
 from shelfwise.operators.log import all_present, inventory_log
 from shelfwise.schema import FACT_COLUMNS, FACT_MEASURES
+from shelfwise.functions.sqltext import DIMENSIONS_SQL, LOG_SQL
 
 # name -> (natural key columns in the feed, dimension column names, key column)
 DIMENSIONS = {
@@ -225,7 +226,6 @@ __all__ = [
 
 
 # Plain-SQL statements of what the model tables hold (see shelfwise.functions.sqltext).
-from shelfwise.functions.sqltext import DIMENSIONS_SQL, LOG_SQL  # noqa: E402
 
 DIM_STORE_SQL = f"WITH {DIMENSIONS_SQL} SELECT * FROM dim_store"
 DIM_PRODUCT_SQL = f"WITH {DIMENSIONS_SQL} SELECT * FROM dim_product"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.log import all_present
 from shelfwise.schema import PAIR
+from shelfwise.functions.sqltext import LOG_SQL
 
 NUMERIC_FEED_COLUMNS = [
     "inventory_level",
@@ -138,7 +139,6 @@ __all__ = [
 
 
 # Plain-SQL statements of what the feed audits return (see shelfwise.functions.sqltext).
-from shelfwise.functions.sqltext import LOG_SQL  # noqa: E402
 
 _FEED_COLUMNS = [
     "log_date", "store_id", "product_id", "category", "region", "inventory_level", "units_sold", "units_ordered",

@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from shelfwise.functions.exact import mean, ratio
 from shelfwise.schema import PAIR
+from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql
 
 
 def quarterly_category_sales(log: DataFrame) -> DataFrame:
@@ -166,7 +167,6 @@ def forecast_accuracy(log: DataFrame) -> DataFrame:
 
 
 # Plain-SQL statements of what the sales reports return (see shelfwise.functions.sqltext).
-from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql  # noqa: E402
 
 _PER_DAY_SQL = exact_ratio_sql("sum(units_sold)", "count(DISTINCT log_date)")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import mean, ratio, velocity_class
 from shelfwise.schema import PAIR
+from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql
 
 
 def understocked(inventory="inventory_level", demand="demand_forecast"):
@@ -158,7 +159,6 @@ def understock_streaks(log: DataFrame) -> DataFrame:
 
 
 # Plain-SQL statements of what the stock reports return (see shelfwise.functions.sqltext).
-from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql  # noqa: E402
 
 _FLAG_SQL = "CASE WHEN inventory_level < demand_forecast THEN 1 WHEN inventory_level IS NOT NULL AND demand_forecast IS NOT NULL THEN 0 END"
 

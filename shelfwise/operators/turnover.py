@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import mean, ratio, days_on_hand_class
 from shelfwise.schema import PAIR
+from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql
 
 
 def _month_start(month) -> dt.date:
@@ -89,7 +90,6 @@ def turnover_extremes(log: DataFrame, n: int = 5, period_days: int = 365) -> Dat
 
 
 # Plain-SQL statements of what the turnover reports return (see shelfwise.functions.sqltext).
-from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql  # noqa: E402
 
 _TURNOVER_SQL = """
 monthly AS (

@@ -28,6 +28,7 @@ from shelfwise.operators.model import DIMENSIONS, swap_keys
 from shelfwise.operators.quality import utc_date
 from shelfwise.schema import FACT_COLUMNS, LOG_REQUIRED
 from shelfwise.streaming.versioned import VersionedTable
+from shelfwise.functions.sqltext import LOG_SQL
 
 DIMENSION_TABLES = {"store": "store_keys", "product": "product_keys", "weather_condition": "weather_keys", "season": "season_keys"}
 FACT_KEY = ["log_date", "store_key", "product_key"]
@@ -142,7 +143,6 @@ def incremental_model_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Plain SQL of the loaded fact: stored keys kept, new natural keys numbered after the largest key.
-from shelfwise.functions.sqltext import LOG_SQL  # noqa: E402
 
 INCREMENTAL_MODEL_LOAD_SQL = f"""
 WITH {LOG_SQL},

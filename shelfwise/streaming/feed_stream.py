@@ -27,6 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.operators.log import all_present
 from shelfwise.schema import FEED_COLUMNS, FEED_SCHEMA, LOG_REQUIRED
 from shelfwise.streaming.versioned import VersionedTable, newest_per_key
+from shelfwise.functions.sqltext import LOG_SQL
+from shelfwise.operators.sales import DAILY_STORE_SALES_SQL
 
 RECORD = ["log_date", "store_id", "region", "product_id", "category"]
 ITEM = ["store_id", "region", "product_id", "category"]
@@ -194,8 +196,6 @@ def current_daily_store_sales(spark: SparkSession, table: VersionedTable) -> Dat
 
 
 # Plain-SQL statements of the final state of each stream (see shelfwise.functions.sqltext).
-from shelfwise.functions.sqltext import LOG_SQL  # noqa: E402
-from shelfwise.operators.sales import DAILY_STORE_SALES_SQL  # noqa: E402
 
 FEED_STREAM_UPSERT_SQL = """
 SELECT * EXCLUDE (version_rank, source_file) FROM (

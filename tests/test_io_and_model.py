@@ -59,12 +59,11 @@ def test_model_save_refuses_violations(spark):
     feed = spark.createDataFrame(rows, FEED_SCHEMA)
     schema = model.raw_model(feed)  # repeats included, so the fact key repeats
     report = {r.constraint_name: r.violations for r in model.constraint_report(schema).collect()}
-    assert report["log_pk"] == 2 and sum(report.values()) == 2
+    # the first row and its repeat share a key (2) and one row has no log date (1)
+    assert report["log_pk"] == 3 and sum(report.values()) == 3
     out = scratch_path(spark, "model")
     with pytest.raises(jobs.ConstraintViolation):
         jobs.save_star_schema(schema, out)
-    from py4j.protocol import Py4JJavaError  # noqa: F401
-
     with pytest.raises(Exception):
         spark.read.parquet(f"{out}/store").count()
 
