@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from shelfwise.functions.exact import mean, ratio
 from shelfwise.operators.replenishment import lead_times
@@ -18,9 +19,14 @@ from shelfwise.operators.turnover import turnover_classes_unsorted
 from shelfwise.schema import PAIR
 from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql
 from shelfwise.operators.replenishment import _DELIVERIES_SQL
+from shelfwise.operators.sales import _GROSS_SQL
 from shelfwise.operators.stock import STORE_PRODUCT_VELOCITY_SQL, UNDERSTOCK_RATE_SQL
 from shelfwise.operators.turnover import TURNOVER_CLASSES_SQL
 
+# ABC class limits: cumulative revenue share (percent) reached before a product.
+ABC_A_LIMIT = 80
+ABC_B_LIMIT = 95
+
 
 def top_understocked(log: DataFrame, n: int = 5) -> DataFrame:
     """Per store, the ``n`` pairs with the highest positive understock share."""
@@ -78,6 +84,58 @@ def pair_scorecard(log: DataFrame) -> DataFrame:
 
 # Plain-SQL statements of what the dashboard tables return (see shelfwise.functions.sqltext).
 
+def abc_classification(log: DataFrame, a_limit: int = ABC_A_LIMIT, b_limit: int = ABC_B_LIMIT) -> DataFrame:
+    """Per store, products classed A, B or C by cumulative share of revenue.
+
+    A pair's revenue is the exact sum of ``units_sold * price * (1 - discount / 100)``
+    over its log rows, rounded half away from zero to cents (rows missing any of
+    the three add nothing).  Within a store, products are ranked by revenue,
+    highest first, ties by product id.  A product is ``A`` while the revenue
+    share of the products ranked before it is under ``a_limit`` percent, ``B``
+    while under ``b_limit``, otherwise ``C``; so the top seller is always ``A``.
+    A store without revenue has only ``C`` products.  Shares are to two places.
+
+    The ranking window runs on one row per store and product, so a store holding
+    a third of all log rows still hands its window only one row per product.
+    """
+    gross = (F.col("price") * (F.lit(100) - F.col("discount"))).cast(DecimalType(26, 8)) * F.col("units_sold").cast(
+        DecimalType(10, 0)
+    )
+    cents = DecimalType(22, 2)
+    revenue = log.groupBy(*PAIR).agg(
+        (F.round(F.coalesce(F.sum(gross), F.lit(0)), 0) * F.lit(0.01).cast(DecimalType(3, 2))).cast(cents).alias("revenue")
+    )
+    ranked = Window.partitionBy("store_id").orderBy(F.col("revenue").desc(), "product_id")
+    before = F.coalesce(F.sum("revenue").over(ranked.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast(cents)
+    through = F.sum("revenue").over(ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(cents)
+    total = F.sum("revenue").over(Window.partitionBy("store_id")).cast(cents)
+
+    def share(part):
+        return F.round(part * 100 / F.when(F.col("_total") != 0, F.col("_total")), 2).cast(DecimalType(18, 2))
+
+    return (
+        revenue.select(
+            *PAIR,
+            "revenue",
+            F.row_number().over(ranked).cast("int").alias("revenue_rank"),
+            before.alias("_before"),
+            through.alias("_through"),
+            total.alias("_total"),
+        )
+        .select(
+            *PAIR,
+            "revenue",
+            "revenue_rank",
+            share(F.col("revenue")).alias("revenue_share_pct"),
+            share(F.col("_through")).alias("cumulative_share_pct"),
+            F.when((F.col("_total") > 0) & (F.col("_before") * 100 < F.col("_total") * a_limit), F.lit("A"))
+            .when((F.col("_total") > 0) & (F.col("_before") * 100 < F.col("_total") * b_limit), F.lit("B"))
+            .otherwise(F.lit("C"))
+            .alias("abc_class"),
+        )
+    )
+
+
 TOP_UNDERSTOCKED_SQL = f"""
 SELECT *, CAST(row_number() OVER (PARTITION BY store_id ORDER BY understock_pct DESC, product_id) AS INTEGER) AS rank
 FROM ({UNDERSTOCK_RATE_SQL}) WHERE understock_pct > 0
@@ -114,3 +172,24 @@ SELECT u.store_id, u.product_id, u.total_days, u.understock_pct, v.avg_units_sol
 FROM ({UNDERSTOCK_RATE_SQL}) u
 JOIN ({STORE_PRODUCT_VELOCITY_SQL}) v USING (store_id, product_id)
 LEFT JOIN lead l USING (store_id, product_id)"""
+
+ABC_CLASSIFICATION_SQL = f"""
+WITH {LOG_SQL},
+r AS (SELECT store_id, product_id,
+             COALESCE({exact_ratio_sql(_GROSS_SQL, '10000000000')}, 0)::DECIMAL(22,2) AS revenue
+      FROM log GROUP BY store_id, product_id),
+w AS (SELECT *,
+             row_number() OVER (PARTITION BY store_id ORDER BY revenue DESC, product_id) AS revenue_rank,
+             COALESCE(sum(revenue) OVER (PARTITION BY store_id ORDER BY revenue DESC, product_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_share,
+             sum(revenue) OVER (PARTITION BY store_id ORDER BY revenue DESC, product_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS through_share,
+             sum(revenue) OVER (PARTITION BY store_id) AS total
+      FROM r)
+SELECT store_id, product_id, revenue, revenue_rank::INTEGER AS revenue_rank,
+       {exact_ratio_sql('100 * revenue', 'total')} AS revenue_share_pct,
+       {exact_ratio_sql('100 * through_share', 'total')} AS cumulative_share_pct,
+       CASE WHEN total > 0 AND before_share * 100 < total * {ABC_A_LIMIT} THEN 'A'
+            WHEN total > 0 AND before_share * 100 < total * {ABC_B_LIMIT} THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM w"""

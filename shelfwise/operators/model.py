@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import number_rows
-from shelfwise.operators.log import all_present, inventory_log
-from shelfwise.schema import FACT_COLUMNS, FACT_MEASURES
+from shelfwise.operators.log import all_present, inventory_log, latest_versions
+from shelfwise.schema import FACT_COLUMNS, FACT_MEASURES, LOG_REQUIRED
 from shelfwise.functions.sqltext import DIMENSIONS_SQL, LOG_SQL
 
 # name -> (natural key columns in the feed, dimension column names, key column)
@@ -116,7 +116,11 @@ def build_star_schema(feed: DataFrame) -> StarSchema:
     """Dimensions of every feed row and the fact of the inventory log."""
     store, product = dim_store(feed), dim_product(feed)
     weather, season = dim_weather(feed), dim_season(feed)
-    fact = swap_keys(inventory_log(feed), store, product, weather, season)
+    # Keys first, then the newest version per (date, store key, product key),
+    # which names the same daily record as the log's natural key.  Every value
+    # left is fixed-width, so the de-duplication stays a hash aggregate.
+    keyed = swap_keys(feed.where(all_present(LOG_REQUIRED)), store, product, weather, season, keep=("loaded_at",))
+    fact = latest_versions(keyed, ["log_date", "store_key", "product_key"]).drop("loaded_at")
     return StarSchema(store, product, weather, season, fact)
 
 

@@ -1,10 +1,12 @@
 """Stock reports over the inventory log: snapshots, understocking, velocity.
 
 Every function takes the inventory log (``shelfwise.operators.log.inventory_log``)
-and returns a lazy DataFrame.  Per-pair aggregates reuse the log's partitioning
-by ``(store_id, product_id)``; store- or product-level ones aggregate partially
-before their shuffle, so a store holding a large share of rows costs one
-partial-aggregate row per task, not a hot partition.
+and returns a lazy DataFrame.  Aggregates, per pair or per store or product,
+combine partially before their shuffle, so a store holding a large share of
+rows costs one partial-aggregate row per task, not a hot partition.  The
+per-pair windows shuffle the de-duplicated log by ``(store_id, product_id)``;
+a pair holds one row per daily record, so its history is bounded by the
+calendar however skewed the stores or the copies are.
 """
 
 from __future__ import annotations

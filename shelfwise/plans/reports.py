@@ -192,6 +192,10 @@ def pair_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return insights.pair_scorecard(_log(spark, folder))
 
 
+def abc_classification(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.abc_classification(_log(spark, folder))
+
+
 # Feed audits
 def feed_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_duplicate_rows(read_feed(spark, folder))

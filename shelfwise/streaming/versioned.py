@@ -14,9 +14,11 @@ state does not depend on the order in which late or corrected rows arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.log import latest_versions
+
 
 class VersionedTable:
     def __init__(self, path: str, key: list[str], version: list[str]):
@@ -40,16 +42,13 @@ class VersionedTable:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Per key, the row with the greatest version (ties broken by later batch)."""
-        newest = Window.partitionBy(*self.key).orderBy(*[F.col(c).desc() for c in self.version], F.col("batch_id").desc())
-        return (
-            self.changes(spark)
-            .withColumn("_rank", F.row_number().over(newest))
-            .where(F.col("_rank") == 1)
-            .drop("_rank", "batch_id")
-        )
+        return latest_versions(self.changes(spark), self.key, [*self.version, "batch_id"]).drop("batch_id")
 
 
 def newest_per_key(rows: DataFrame, key: list[str], version: list[str]) -> DataFrame:
-    """Within one micro-batch, keep the row with the greatest version per key."""
-    newest = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in version])
-    return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    """Within one micro-batch, keep the row with the greatest version per key.
+
+    An aggregation, so repeated deliveries of one key collapse in each task
+    before the shuffle.
+    """
+    return latest_versions(rows, key, version)

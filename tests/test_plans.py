@@ -38,4 +38,13 @@ def test_pair_windows_share_one_shuffle(spark, data_dir):
         text = plan(replenishment.lead_times(log))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert text.count("Exchange (") == 1 and "hashpartitioning(store_id" in text
+    # One shuffle collapses the feed's versions per daily record; every window of
+    # the order-to-delivery chain then shares a single shuffle by pair.
+    assert text.count("Exchange (") == 2
+    assert text.count("hashpartitioning(store_id#") == 2
+    assert len([line for line in text.splitlines() if "hashpartitioning(store_id" in line and "log_date" not in line]) == 1
+
+
+def test_copies_collapse_before_the_shuffle(spark, data_dir):
+    text = plan(stock.understock_rate(inventory_log(read_feed(spark, f"{data_dir}/sf0.001"))))
+    assert "partial_max_by" in text

@@ -49,6 +49,7 @@ CASES = {
     "store_comparison": (reports.store_comparison, insights.STORE_COMPARISON_SQL),
     "region_comparison": (reports.region_comparison, insights.REGION_COMPARISON_SQL),
     "pair_scorecard": (reports.pair_scorecard, insights.PAIR_SCORECARD_SQL),
+    "abc_classification": (reports.abc_classification, insights.ABC_CLASSIFICATION_SQL),
     "feed_duplicate_rows": (reports.feed_duplicate_rows, quality.FEED_DUPLICATE_ROWS_SQL),
     "late_arrivals": (reports.late_arrivals, quality.LATE_ARRIVALS_SQL),
     "feed_quality_profile": (reports.feed_quality_profile, quality.FEED_QUALITY_PROFILE_SQL),
