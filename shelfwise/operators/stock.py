@@ -162,6 +162,37 @@ def understock_streaks(log: DataFrame) -> DataFrame:
 
 # Plain-SQL statements of what the stock reports return (see shelfwise.functions.sqltext).
 
+def days_of_cover(log: DataFrame) -> DataFrame:
+    """How many days each pair's latest stock lasts at its average daily sales.
+
+    Per store and product: ``last_date`` is its latest logged date and
+    ``stock_on_hand`` the stock logged that day (summed if the pair was logged
+    under more than one region or category).  ``avg_daily_units`` is units sold
+    per distinct logged date, exact to two places, as in the per-day sales
+    reports.  ``days_of_cover`` is ``stock_on_hand / avg_daily_units`` from the
+    exact average, to two places; null when the pair sold nothing (or less).
+
+    Both steps are aggregations: per pair and date (at most a few rows per
+    pair and day), then per pair, each combined partially before its shuffle.
+    """
+    daily = log.groupBy(*PAIR, "log_date").agg(
+        F.sum("inventory_level").alias("stock"), F.sum("units_sold").alias("units")
+    )
+    pairs = daily.groupBy(*PAIR).agg(
+        F.max("log_date").alias("last_date"),
+        F.max_by("stock", "log_date").alias("stock_on_hand"),
+        F.sum("units").alias("_units"),
+        F.count(F.lit(1)).alias("_days"),
+    )
+    return pairs.select(
+        *PAIR,
+        "last_date",
+        "stock_on_hand",
+        ratio(F.col("_units"), F.col("_days")).alias("avg_daily_units"),
+        F.when(F.col("_units") > 0, ratio(F.col("stock_on_hand") * F.col("_days"), F.col("_units"))).alias("days_of_cover"),
+    )
+
+
 _FLAG_SQL = "CASE WHEN inventory_level < demand_forecast THEN 1 WHEN inventory_level IS NOT NULL AND demand_forecast IS NOT NULL THEN 0 END"
 
 LATEST_SNAPSHOT_SQL = f"""
@@ -227,3 +258,15 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY store_id, product_id ORDER
 SELECT store_id, product_id, CAST(len AS INTEGER) AS longest_streak_days, start AS streak_start,
        CAST(total AS BIGINT) AS understocked_dates
 FROM ranked WHERE rk = 1"""
+
+DAYS_OF_COVER_SQL = f"""
+WITH {LOG_SQL},
+d AS (SELECT store_id, product_id, log_date, sum(inventory_level) AS stock, sum(units_sold) AS units
+      FROM log GROUP BY store_id, product_id, log_date),
+p AS (SELECT store_id, product_id, max(log_date) AS last_date, arg_max(stock, log_date) AS stock_on_hand,
+             sum(units) AS units, count(*) AS days
+      FROM d GROUP BY store_id, product_id)
+SELECT store_id, product_id, last_date, CAST(stock_on_hand AS BIGINT) AS stock_on_hand,
+       {exact_ratio_sql('units', 'days')} AS avg_daily_units,
+       CASE WHEN units > 0 THEN {exact_ratio_sql('stock_on_hand * days', 'units')} END AS days_of_cover
+FROM p"""

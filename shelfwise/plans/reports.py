@@ -60,6 +60,10 @@ def understock_events(spark: SparkSession, folder: str) -> DataFrame:
     return stock.understock_events(_log(spark, folder))
 
 
+def days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.days_of_cover(_log(spark, folder))
+
+
 def understock_rate(spark: SparkSession, folder: str) -> DataFrame:
     return stock.understock_rate(_log(spark, folder))
 

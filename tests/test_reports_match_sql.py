@@ -17,6 +17,7 @@ CASES = {
     "constraint_report": (reports.constraint_report, model.CONSTRAINT_REPORT_SQL),
     "latest_snapshot": (reports.latest_snapshot, stock.LATEST_SNAPSHOT_SQL),
     "understock_events": (reports.understock_events, stock.UNDERSTOCK_EVENTS_SQL),
+    "days_of_cover": (reports.days_of_cover, stock.DAYS_OF_COVER_SQL),
     "understock_rate": (reports.understock_rate, stock.UNDERSTOCK_RATE_SQL),
     "product_velocity": (reports.product_velocity, stock.PRODUCT_VELOCITY_SQL),
     "store_product_velocity": (reports.store_product_velocity, stock.STORE_PRODUCT_VELOCITY_SQL),
