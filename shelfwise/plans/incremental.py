@@ -113,9 +113,12 @@ class ModelLoader:
             if max_batches is not None and loaded >= max_batches:
                 return
             rows = batched.where((F.col("_batch") == batch) & all_present(LOG_REQUIRED)).drop("_batch")
-            keyed = swap_keys(
-                latest_versions(rows), dims["store"], dims["product"], dims["weather_condition"], dims["season"], keep=("loaded_at",)
+            # Keys first: the newest version per (date, store key, product key) is
+            # then a hash aggregate over fixed-width values.
+            swapped = swap_keys(
+                rows, dims["store"], dims["product"], dims["weather_condition"], dims["season"], keep=("loaded_at",)
             )
+            keyed = latest_versions(swapped, ["log_date", "store_key", "product_key"])
             self.fact.write_batch(keyed, number)
             self._mark(f"fact:{batch}")
             loaded += 1
