@@ -2,7 +2,7 @@
 
 Counts that need no model come first: a text that is too short or repeats itself fails.  For the others, the shares of
 character classes and of common words are compared with those of each reference language by the Jensen-Shannon
-distance.  The references are the shares over all documents of a language that pass the counts.
+distance.  The references are the mean shares over all documents of a language that pass the counts.
 """
 
 from __future__ import annotations
@@ -93,17 +93,25 @@ def with_counts(documents: DataFrame) -> DataFrame:
 
 
 def references(counted: DataFrame, least_words: int) -> dict[str, list[list[float]]]:
-    """For each reference language, the shares of character classes and of common words over all documents that pass the counts."""
+    """For each reference language, the mean shares of character classes and of common words over all documents that pass the counts.
+
+    Every document counts alike, so a few long ones can't move a reference.
+    """
     passed = counted.where(F.col("lang").isin(list(COMMON_WORDS)) & ~F.col("base_failed") & (F.col("n_words") >= least_words))
-    sums = [F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size))).alias(name) for name, size in (("characters", len(CLASSES) + 3), ("common", len(VOCABULARY) + 1))]
-    return {row.lang: [[n / max(1, sum(counts)) for n in counts] for counts in row[1:]] for row in passed.groupBy("lang").agg(*sums).collect()}
+    passed = passed.select("lang", *(shares(F.col(name)).alias(name) for name in ("characters", "common")))
+    means = [F.array(*(F.avg(F.get(name, F.lit(i))) for i in range(size))) for name, size in (("characters", len(CLASSES) + 3), ("common", len(VOCABULARY) + 1))]
+    return {row[0]: list(row[1:]) for row in passed.groupBy("lang").agg(*means).collect()}
+
+
+def shares(counts: Column) -> Column:
+    """Counts as parts of their sum."""
+    return let(F.greatest(F.aggregate(counts, F.lit(0), add), F.lit(1)), lambda total: F.transform(counts, lambda n: n / total))
 
 
 def distance(counts: Column, reference: list[float]) -> Column:
     """The Jensen-Shannon distance between counts and reference shares: 0 for equal shares, 1 for disjoint ones."""
-    shares = let(F.greatest(F.aggregate(counts, F.lit(0), add), F.lit(1)), lambda total: F.transform(counts, lambda n: n / total))
     part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    terms = F.zip_with(shares, F.lit(reference), lambda p, q: (part(p, q) + part(q, p)) / 2)
+    terms = F.zip_with(shares(counts), F.lit(reference), lambda p, q: (part(p, q) + part(q, p)) / 2)
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), add), F.lit(0.0)))
 
 
@@ -122,10 +130,10 @@ def judged(documents: DataFrame, carried: list[str], far: float = 0.25, both: tu
     folder = scratch_path(documents.sparkSession, "quality")
     with_counts(documents.select(own, "text", "lang")).select("own", "lang", *counts).write.parquet(folder)
     counted = documents.sparkSession.read.parquet(folder)
-    shares = [*references(counted, least_words).values()]
+    languages = [*references(counted, least_words).values()]
 
     def nearest(name: str, k: int) -> Column:
-        distances = [distance(F.col(name), reference[k]) for reference in shares]
+        distances = [distance(F.col(name), reference[k]) for reference in languages]
         return F.array_min(F.array(*distances)) if distances else F.lit(0.0)
 
     strange = (F.col("character_distance") > far) | (F.col("character_distance") > both[0]) & (F.col("word_distance") > both[1])
