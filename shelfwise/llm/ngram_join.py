@@ -5,7 +5,7 @@ least one group is equal in both: documents meet by the contents of a group, nev
 that meet are points in a tree of bounding boxes.  Two sets can't share more than the sum of the lesser counts, which
 rules out most pairs, box by box; the pairs that are left are verified on the whole sets.
 
-A group of near copies isn't compared pair by pair.  Those that meet are first compared with one of them only.  A second
+A group of near copies isn't compared pair by pair.  Those that meet are first compared with a few of them only.  A second
 pass then compares, within what meets, just the documents that aren't connected yet.
 """
 
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from shelfwise.llm.graph import components
 from shelfwise.session import scratch_path
 
-COORDINATES = 64
+COORDINATES = 256
 LEAF = 16
+#: In how many orders sets are taken as centres: copies of one text that aren't all similar to each other need several.
+CENTRES = 4
 WORDS_AT_ONCE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
@@ -110,28 +112,40 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
 
 
 def described(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, keys, counts) of each document; equal sets have one set_id, empty ones have none."""
+    """(doc_id, n_shingles, set_id, keys) of each document; equal sets have one set_id, empty ones have none."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.slice(at, 2000)
-                sizes, ids, keys, counts = [], [], [], []
+                sizes, ids, keys = [], [], []
                 for text in part.column(1):
                     hashes = shingles(text.as_py(), size)
                     sizes.append(len(hashes))
                     ids.append(int(mixed(hashes * np.uint64(3) + np.uint64(len(hashes))).sum().view(np.int64)) if len(hashes) else None)
                     keys.append(meeting_keys(hashes, percent).view(np.int64))
-                    counts.append(np.bincount((hashes & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists(keys, pa.int64()), lists(counts, pa.int32())], names=["doc_id", "n_shingles", "set_id", "keys", "counts"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists(keys, pa.int64())], names=["doc_id", "n_shingles", "set_id", "keys"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>, counts array<int>")
+    return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>")
+
+
+def as_points(sets: DataFrame, percent: int) -> DataFrame:
+    """(set_id, n_shingles, keys, counts) of sets (set_id, shingles): where they meet, and their group counts."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [h.values.to_numpy(zero_copy_only=False).view(np.uint64) for h in batch.column(1)]
+            counts = pa.array([np.bincount((h & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES).astype(np.uint32).tobytes() for h in hashes], pa.binary())
+            columns = [pa.array([len(h) for h in hashes], pa.int64()), lists([meeting_keys(h, percent).view(np.int64) for h in hashes], pa.int64()), counts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["set_id", "n_shingles", "keys", "counts"])
+
+    return sets.select("set_id", "shingles").mapInArrow(describe, "set_id long, n_shingles long, keys array<long>, counts binary")
 
 
 def star(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(key, centre, set) once for each set of a key; the centre is the key's least set."""
-    order = np.lexsort((sets, keys))
+    """(key, centre, set) once for each set of a key; the centre is the key's first set in one of CENTRES orders."""
+    order = np.lexsort((mixed((sets ^ keys % CENTRES).view(np.uint64)), keys))
     keys, sets = keys[order], sets[order]
     new = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
     centres = sets[np.flatnonzero(new)][np.cumsum(new) - 1]
@@ -196,7 +210,7 @@ def missed_links(met: DataFrame, percent: int) -> DataFrame:
 
     def search(table: pa.Table) -> pa.Table:
         ids, sizes, parts = (table.column(c).to_numpy() for c in ("set_id", "n_shingles", "component"))
-        points = table.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        points = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).reshape(-1, COORDINATES).astype(np.int64)
         found = [*unconnected_pairs(points, sizes, parts, percent)]
         a, b = (np.concatenate(x) for x in zip(*found))
         return pa.table({"a": ids[a], "b": ids[b]})
@@ -235,7 +249,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     sets = spark.read.parquet(f"{folder}/sets")
     near = verified(links, sets, percent).checkpoint()
     parts = components(near)
-    points = known.join(nodes, "set_id").dropDuplicates(["set_id"]).join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
+    points = as_points(sets, percent).join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     met = points.select("set_id", "n_shingles", "counts", F.coalesce("component", "set_id").alias("component"), F.explode("keys").alias("key"))
     missed = missed_links(met, percent).join(links, ["a", "b"], "left_anti")
     missed = missed.join(links.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
