@@ -8,6 +8,7 @@ bounded, so the last task stays small at any size of the corpus.
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -17,21 +18,43 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm.vocabulary import Remembered, parts, tokenizer_path
+from shelfwise.llm.vocabulary import WORD, Remembered, byte_letters, parts, read_vocabulary, tokenizer_path
 from shelfwise.session import scratch_path
 
 END_OF_TEXT = bytes(4)
 MEMBER = "struct<doc_id:{kind},piece:int,start:long,length:long,ids_crc32:long>"
 
 
+#: Above these characters the two libraries may go by different versions of Unicode; longer texts may be too deep for the faster one.
+HIGH = regex.compile("[^\0-\u30ff]")
+LONGEST_FAST = 1 << 17
+
+
+def fast_encoding(path: str) -> tiktoken.Encoding | None:
+    """The vocabulary for a library that is several times as fast; None if its identifiers don't follow its merges."""
+    try:
+        merges, specials = read_vocabulary(path)
+    except ValueError:
+        return None
+    with open(path, encoding="utf-8") as file:
+        ids = json.load(file)["model"]["vocab"]
+    if any(ids.get(a + b) != 256 + rank for (a, b), rank in merges.items()):
+        return None
+    byte = {letter: b for b, letter in enumerate(byte_letters())}
+    return tiktoken.Encoding(path, pat_str=WORD.pattern, mergeable_ranks={bytes(byte[c] for c in token): i for token, i in ids.items() if token not in specials}, special_tokens={s: ids[s] for s in specials})
+
+
 class Encoder:
     """The identifiers of texts as little-endian unsigned 32-bit numbers, with special strings handled as by default."""
 
     def __init__(self, path: str):
+        self.fast = fast_encoding(path)
         self.tokenizer = Tokenizer.from_file(path)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if " " in t.content]
         self.after_space = Remembered(lambda part: self.whole(" " + part))
@@ -42,6 +65,8 @@ class Encoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if self.fast and len(text) <= LONGEST_FAST and not HIGH.search(text):
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
         if any(s in text for s in self.specials):
             return self.whole(text)
         return b"".join(
