@@ -8,7 +8,6 @@ bounded, so the last task stays small at any size of the corpus.
 
 from __future__ import annotations
 
-import json
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -36,14 +35,13 @@ HIGH = regex.compile("[^\0-\u30ff]")
 LONGEST_FAST = 1 << 17
 
 
-def fast_encoding(path: str) -> tiktoken.Encoding | None:
+def fast_encoding(path: str, tokenizer: Tokenizer) -> tiktoken.Encoding | None:
     """The vocabulary for a library that is several times as fast; None if its identifiers don't follow its merges."""
     try:
         merges, specials = read_vocabulary(path)
     except ValueError:
         return None
-    with open(path, encoding="utf-8") as file:
-        ids = json.load(file)["model"]["vocab"]
+    ids = tokenizer.get_vocab(with_added_tokens=True)
     if any(ids.get(a + b) != 256 + rank for (a, b), rank in merges.items()):
         return None
     byte = {letter: b for b, letter in enumerate(byte_letters())}
@@ -54,8 +52,8 @@ class Encoder:
     """The identifiers of texts as little-endian unsigned 32-bit numbers, with special strings handled as by default."""
 
     def __init__(self, path: str):
-        self.fast = fast_encoding(path)
         self.tokenizer = Tokenizer.from_file(path)
+        self.fast = fast_encoding(path, self.tokenizer)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if " " in t.content]
         self.after_space = Remembered(lambda part: self.whole(" " + part))
 

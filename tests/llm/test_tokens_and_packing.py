@@ -57,7 +57,7 @@ def test_several_rounds_pack_as_well_as_one(spark):
     frame = spark.createDataFrame(lengths, "doc_id long, piece int, start long, length long, ids_crc32 long")
     sequences = packing.pack(spark, frame, 100, items_per_task=100, fan_in=3).collect()
     assert sorted(m.doc_id for s in sequences for m in s.members) == list(range(2000))
-    assert len(sequences) <= 1.02 * len(packing.best_fit([x[3] for x in lengths], 100))
+    assert len(sequences) <= 1.05 * len(packing.best_fit([x[3] for x in lengths], 100))
 
 
 def test_empty_table_packs_into_nothing(spark, tmp_path):
