@@ -37,11 +37,10 @@ def approx_top_products(log: DataFrame, k: int = 10) -> DataFrame:
 
     Totals per (category, product) come from a partially aggregated group-by,
     so they are exact; the top ``k`` per category is then taken with a
-    per-task partial limit before the shuffle by category.
+    per-task partial limit before the shuffle by category.  A product whose
+    sales are all missing counts as one that sold nothing.
     """
-    totals = log.groupBy("category", "product_id").agg(F.sum("units_sold").alias("approx_units")).where(
-        F.col("approx_units").isNotNull()
-    )
+    totals = log.groupBy("category", "product_id").agg(F.coalesce(F.sum("units_sold"), F.lit(0)).alias("approx_units"))
     w = Window.partitionBy("category").orderBy(F.col("approx_units").desc(), "product_id")
     return (
         totals.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -99,12 +99,10 @@ def correction_audit(feed: DataFrame) -> DataFrame:
     """Daily records delivered in two or more versions, first and last version side by side.
 
     Rows equal in record key and ``loaded_at`` are copies, so versions are
-    first reduced to one row each; both aggregations share one shuffle by the
-    record key.
+    first reduced to one row each, in every task before its shuffle.
     """
     versions = (
         feed.where(all_present(RECORD_KEY_ORDERED))
-        .repartition(*RECORD_KEY_ORDERED)
         .groupBy(*RECORD_KEY_ORDERED, "loaded_at")
         .agg(F.first("units_sold").alias("units_sold"), F.first("inventory_level").alias("inventory_level"))
     )

@@ -25,15 +25,28 @@ def understocked(inventory="inventory_level", demand="demand_forecast"):
     return F.when(inv < dem, 1).when(inv.isNotNull() & dem.isNotNull(), 0)
 
 
+def on_latest_date(rows: DataFrame) -> DataFrame:
+    """The rows of the most recent date.
+
+    On the feed this comes before old versions are removed, so only one date's
+    records are compared, not the whole history.
+    """
+    latest = rows.agg(F.max("log_date").alias("last_updated"))
+    # A single-row aggregate: the broadcast is bounded by construction.
+    return rows.join(F.broadcast(latest), F.col("log_date") == F.col("last_updated")).drop("last_updated")
+
+
 def latest_snapshot(log: DataFrame) -> DataFrame:
     """Stock and forecast of every row logged on the log's most recent date."""
-    latest = log.agg(F.max("log_date").alias("last_updated"))
-    # A single-row aggregate: the broadcast is bounded by construction.
-    on_latest = log.join(F.broadcast(latest), F.col("log_date") == F.col("last_updated"))
-    return on_latest.select(
+    return snapshot(on_latest_date(log))
+
+
+def snapshot(log: DataFrame) -> DataFrame:
+    """Stock and forecast of every row of a log."""
+    return log.select(
         "store_id",
         "product_id",
-        "last_updated",
+        F.col("log_date").alias("last_updated"),
         F.col("inventory_level").alias("inventory"),
         F.col("demand_forecast").alias("demand"),
     ).orderBy(*PAIR)

@@ -1,14 +1,17 @@
 """Incremental model load: new feed batches into existing dimensions and fact.
 
-A load run works through the feed's batches (arrival months by default) in
-increasing order:
+A load run works through the feed's batches, one per arrival month, in
+increasing order.  A month's rows are summed up by their number and hashes; a
+month whose sum was loaded before is passed over, so a run loads what is new
+whatever its dates, and a month that has grown since is loaded again:
 
 1. Once per run, every natural key of the pending batches that the stored
    dimensions lack gets a new key, ``max existing key + 1, + 2, ...`` in binary
    natural-key order with nulls last; the new rows are appended to the
    dimension tables.  Existing keys are never renumbered.
 2. Each batch's log rows are keyed and upserted into the fact: a fact row is
-   replaced by a version with a later ``loaded_at``.
+   replaced by a version with a later ``loaded_at``.  What earlier runs stored
+   stays: a batch writes only the partition that its month and sum name.
 3. After each batch a progress marker is written.  A restarted run skips the
    finished steps and resumes at the first unfinished one, so no row is lost or
    doubled.  Every step writes its own partition with an overwrite, so a step
@@ -17,8 +20,12 @@ increasing order:
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from functools import reduce
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +41,31 @@ DIMENSION_TABLES = {"store": "store_keys", "product": "product_keys", "weather_c
 FACT_KEY = ["log_date", "store_key", "product_key"]
 
 
-def arrival_month(feed: DataFrame) -> F.Column:
-    return F.date_format(utc_date(F.col("loaded_at")), "yyyy-MM")
+PROGRESS_SCHEMA = "step string"
+
+
+class Batch(NamedTuple):
+    """The rows of one arrival month: their bounds in ``loaded_at``, and a lasting number for just these rows."""
+
+    start: dt.datetime
+    stop: dt.datetime
+    number: int
+
+    def of(self, feed: DataFrame) -> DataFrame:
+        """The batch's rows; the bounds are literals, so they reach the Parquet scan."""
+        return feed.where((F.col("loaded_at") >= F.lit(self.start)) & (F.col("loaded_at") < F.lit(self.stop)))
+
+
+def batches_of(feed: DataFrame) -> list[Batch]:
+    """The feed's arrival months in order.  Equal rows give equal numbers, so a stopped batch is redone in its place."""
+    month = F.trunc(utc_date(F.col("loaded_at")), "month").alias("month")
+    content = F.sum(F.xxhash64(*feed.columns).cast("decimal(38,0)")).alias("content")
+    summed = feed.groupBy(month).agg(F.count(F.lit(1)).alias("n"), content).withColumn("number", F.xxhash64("month", "n", "content"))
+    found = []
+    for row in summed.select("month", "number").orderBy("month").collect():
+        start = dt.datetime(row.month.year, row.month.month, 1, tzinfo=dt.timezone.utc)
+        found.append(Batch(start, (start + dt.timedelta(days=32)).replace(day=1), row.number))
+    return found
 
 
 class ModelLoader:
@@ -49,13 +79,16 @@ class ModelLoader:
 
     # progress markers
     def _done(self) -> set[str]:
+        """The finished steps; none if no progress was ever stored.  Any other failure to read it ends the run."""
         try:
-            return {r.step for r in self.spark.read.parquet(self.progress_path).select("step").distinct().collect()}
-        except Exception:
-            return set()
+            return {r.step for r in self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).distinct().collect()}
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return set()
+            raise
 
     def _mark(self, step: str) -> None:
-        self.spark.createDataFrame([(step,)], "step string").write.mode("append").parquet(self.progress_path)
+        self.spark.createDataFrame([(step,)], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
 
     # dimensions
     def dimension(self, name: str) -> DataFrame:
@@ -91,37 +124,28 @@ class ModelLoader:
             )
 
     # load
-    def load(self, feed: DataFrame, batch_of=arrival_month, max_batches: int | None = None) -> None:
-        """Load the batches of ``feed`` not loaded before, in increasing batch order.
+    def load(self, feed: DataFrame, max_batches: int | None = None) -> None:
+        """Load the rows of ``feed`` not loaded before, in increasing order of arrival month.
 
         New natural keys of all pending batches are added first, so keys follow
         binary natural-key order within a run.  ``max_batches`` ends the run
         after that many batches; the next run continues where it ended.
         """
         done = self._done()
-        batched = feed.withColumn("_batch", batch_of(feed))
-        batches = sorted(r["_batch"] for r in batched.select("_batch").distinct().collect())
-        pending = [b for b in batches if f"fact:{b}" not in done]
+        pending = [b for b in batches_of(feed) if f"fact:{b.number}" not in done]
         if not pending:
             return
-        self._extend_dimensions(batched.where(F.col("_batch").isin(pending)))
+        self._extend_dimensions(reduce(DataFrame.unionAll, [b.of(feed) for b in pending]) if done - {"seed"} else feed)
         dims = {name: self.dimension(name) for name in DIMENSIONS}
-        loaded = 0
-        for number, batch in enumerate(batches):
-            if batch not in pending:
-                continue
-            if max_batches is not None and loaded >= max_batches:
-                return
-            rows = batched.where((F.col("_batch") == batch) & all_present(LOG_REQUIRED)).drop("_batch")
+        for batch in pending[:max_batches]:
+            rows = batch.of(feed).where(all_present(LOG_REQUIRED))
             # Keys first: the newest version per (date, store key, product key) is
             # then a hash aggregate over fixed-width values.
             swapped = swap_keys(
                 rows, dims["store"], dims["product"], dims["weather_condition"], dims["season"], keep=("loaded_at",)
             )
-            keyed = latest_versions(swapped, ["log_date", "store_key", "product_key"])
-            self.fact.write_batch(keyed, number)
-            self._mark(f"fact:{batch}")
-            loaded += 1
+            self.fact.write_batch(latest_versions(swapped, FACT_KEY), batch.number)
+            self._mark(f"fact:{batch.number}")
 
     def current_fact(self) -> DataFrame:
         return self.fact.current(self.spark).select(*FACT_COLUMNS)

@@ -7,13 +7,22 @@ report's lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from inspect import isfunction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import approx, forecast, insights, model, quality, replenishment, sales, stock, turnover
-from shelfwise.operators.log import inventory_log
+from shelfwise.operators.log import all_present, inventory_log
+from shelfwise.schema import LOG_REQUIRED
 from shelfwise.sources import read_feed, read_table
 
 
+def all_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every report of this module by its name."""
+    return {name: f for name, f in globals().items() if isfunction(f) and f.__module__ == __name__ and name[0] != "_" and f is not all_reports}
+
+
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return inventory_log(read_feed(spark, folder))
 
@@ -53,7 +62,7 @@ def constraint_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Stock
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return stock.latest_snapshot(_log(spark, folder))
+    return stock.snapshot(inventory_log(stock.on_latest_date(read_feed(spark, folder).where(all_present(LOG_REQUIRED)))))
 
 
 def understock_events(spark: SparkSession, folder: str) -> DataFrame:

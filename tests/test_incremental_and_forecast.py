@@ -1,12 +1,15 @@
 """Incremental loads resume without loss, and the forecast beats the per-pair mean."""
 
 import datetime as dt
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_bag
-from shelfwise.operators.forecast import demand_forecast_model
+from shelfwise.operators.forecast import CUTOFF, demand_forecast_model, predictive_reorder_points
 from shelfwise.operators.log import inventory_log
+from shelfwise.operators.replenishment import lead_times
 from shelfwise.plans.incremental import ModelLoader
 from shelfwise.session import scratch_path
 
@@ -37,6 +40,54 @@ def test_restart_resumes_without_gaps_or_repeats(spark, data_dir):
     assert len({r.store_key for r in stored}) == len(stored)
 
 
+def test_later_runs_add_to_what_is_stored(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    feed = spark.read.parquet(f"{folder}/inventory_feed.parquet")
+    until = lambda month, day=1: F.col("loaded_at") < dt.datetime(2022, month, day, tzinfo=dt.timezone.utc)
+    january, february = feed.where(until(2)), feed.where(until(3) & ~until(2))
+    known = lambda rows: rows.where("log_date is not null and region is not null and category is not null and weather_condition is not null and seasonality is not null").select("log_date", "store_id", "region", "product_id", "category").distinct().count()
+
+    apart = ModelLoader(spark, scratch_path(spark, "inc-apart"))
+    apart.seed(seed_tables(spark, folder))
+    apart.load(january)
+    apart.load(february)
+    assert apart.current_fact().count() == known(feed.where(until(3)))
+
+    grown = ModelLoader(spark, scratch_path(spark, "inc-grown"))
+    grown.seed(seed_tables(spark, folder))
+    grown.load(feed.where(until(1, 16)))
+    assert 0 < grown.current_fact().count() < known(january)
+    grown.load(january)
+    assert grown.current_fact().count() == known(january)
+
+
+def test_unreadable_progress_stops_the_run(spark, data_dir, tmp_path):
+    loader = ModelLoader(spark, str(tmp_path))
+    (tmp_path / "_progress").mkdir()
+    (tmp_path / "_progress" / "part-0.parquet").write_text("damaged on purpose")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        loader.seed(seed_tables(spark, f"{data_dir}/sf0.001"))
+
+
+def test_forecast_takes_zero_prices_and_many_categories(spark):
+    first = dt.date(2023, 9, 1)
+    rows = [
+        (first + dt.timedelta(days=d), f"S{c % 3}", "R", f"P{c}", f"category {c}", 5 + c % 4, 10, 0, 1.0, 2.0, 0.0, "Sunny", False, 0.0 if c % 2 else 1.0, "Autumn")
+        for c in range(70) for d in (0, 10, 35)
+    ]
+    columns = "log_date date, store_id string, region string, product_id string, category string, units_sold int, inventory_level int, units_ordered int, demand_forecast double, price double, discount double, weather_condition string, holiday_promotion boolean, competitor_pricing double, seasonality string"
+    log = spark.createDataFrame(rows, columns).withColumn("price", F.col("price").cast("decimal(18,4)")).withColumn("competitor_pricing", F.col("competitor_pricing").cast("decimal(18,4)"))
+    assert demand_forecast_model(log, num_trees=3, max_depth=3).count() == 70
+
+
+def test_predictive_reorder_points_cover_pairs_with_lead_times(spark, data_dir):
+    log = inventory_log(spark.read.parquet(f"{data_dir}/sf0.001/inventory_feed.parquet"))
+    points = predictive_reorder_points(log).collect()
+    due = log.where(F.col("log_date") >= CUTOFF).select("store_id", "product_id").distinct().join(lead_times(log), ["store_id", "product_id"])
+    assert len(points) == due.count() > 0
+    assert all(abs(p.reorder_point - p.predicted_daily_demand * (p.avg_lag_days + Decimal("0.1"))) <= Decimal("0.51") for p in points)
+
+
 def test_forecast_beats_pair_mean(spark, data_dir):
     log = inventory_log(spark.read.parquet(f"{data_dir}/sf0.01/inventory_feed.parquet"))
     pred = demand_forecast_model(log, num_trees=10, max_depth=6)
