@@ -1,8 +1,9 @@
 """Joins documents whose sets of word n-grams are similar, exactly, and finds the groups they form.
 
 The n-grams of a text are hashed into groups.  Two similar sets differ in fewer n-grams than there are groups, so at
-least one group is equal in both: documents meet by the contents of a group, never by pairs.  The group counts of those
-that meet are points in a tree of bounding boxes.  Two sets can't share more than the sum of the lesser counts, which
+least one group is equal in both: documents meet by the contents of a group, never by pairs.  Sets that may differ in so
+much that the groups would be tiny meet by single n-grams instead: the first ones in hash order, more than can differ.
+The group counts of those that meet are points in a tree of bounding boxes.  Two sets can't share more than the sum of the lesser counts, which
 rules out most pairs, box by box; the pairs that are left are verified on the whole sets.
 
 A group of near copies isn't compared pair by pair.  Those that meet are first compared with a few of them only.  A second
@@ -27,6 +28,8 @@ COORDINATES = 256
 LEAF = 16
 #: In how many orders sets are taken as centres: copies of one text that aren't all similar to each other need several.
 CENTRES = 4
+#: From this similarity on, groups have enough n-grams to meet by.
+LEAST_GROUPED = 86
 WORDS_AT_ONCE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
@@ -93,6 +96,8 @@ def levels(percent: int) -> list[Level]:
 def meeting_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """The contents of each group of a set as one number.  Any two similar sets that aren't equal have one in common."""
     size, keys = len(hashes), []
+    if percent < LEAST_GROUPED:
+        return hashes[: size - -(-size * percent // 100) + 1] if size else hashes
     for level in levels(percent):
         if level.low * percent <= 100 * size and size <= level.high and level.groups and size:
             group = ((hashes >> np.uint64(32)) * np.uint64(level.groups)) >> np.uint64(32)
@@ -130,17 +135,21 @@ def described(documents: DataFrame, size: int, percent: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>")
 
 
-def as_points(sets: DataFrame, percent: int) -> DataFrame:
-    """(set_id, n_shingles, keys, counts) of sets (set_id, shingles): where they meet, and their group counts."""
+def sets_of(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(set_id, shingles, keys, counts) of texts (set_id, text): their n-grams, where they meet, and their group counts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [h.values.to_numpy(zero_copy_only=False).view(np.uint64) for h in batch.column(1)]
-            counts = pa.array([np.bincount((h & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES).astype(np.uint32).tobytes() for h in hashes], pa.binary())
-            columns = [pa.array([len(h) for h in hashes], pa.int64()), lists([meeting_keys(h, percent).view(np.int64) for h in hashes], pa.int64()), counts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["set_id", "n_shingles", "keys", "counts"])
+            hashes = [shingles(text.as_py(), size) for text in batch.column(1)]
+            counts = [np.bincount((h & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES).astype(np.uint32).tobytes() for h in hashes]
+            columns = [lists([h.view(np.int64) for h in hashes], pa.int64()), lists([meeting_keys(h, percent).view(np.int64) for h in hashes], pa.int64()), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["set_id", "shingles", "keys", "counts"])
 
-    return sets.select("set_id", "shingles").mapInArrow(describe, "set_id long, n_shingles long, keys array<long>, counts binary")
+    return texts.select("set_id", "text").mapInArrow(describe, "set_id long, shingles array<long>, keys array<long>, counts binary")
+
+
+def points_of(counts: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(counts.to_pylist()), np.uint32).reshape(-1, COORDINATES).astype(np.int64)
 
 
 def star(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,21 +210,36 @@ def unconnected_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray,
             yield np.full(len(later), order[i]), order[later]
 
 
-def missed_links(met: DataFrame, percent: int) -> DataFrame:
+def missed_links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(a, b): the pairs of sets that meet in a key, belong to different components and may be similar.
 
-    `met` has key, set_id, component, n_shingles and counts.
+    `met` has key, set_id and component.  Counts are only brought to the keys in which components still meet.
     """
     mixed_keys = met.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
 
     def search(table: pa.Table) -> pa.Table:
         ids, sizes, parts = (table.column(c).to_numpy() for c in ("set_id", "n_shingles", "component"))
-        points = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).reshape(-1, COORDINATES).astype(np.int64)
+        points = points_of(table.column("counts"))
         found = [*unconnected_pairs(points, sizes, parts, percent)]
         a, b = (np.concatenate(x) for x in zip(*found))
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    return met.join(mixed_keys, "key").groupBy("key").applyInArrow(search, "a long, b long").distinct()
+    points = sets.select("set_id", F.size("shingles").cast("long").alias("n_shingles"), "counts")
+    return met.join(mixed_keys, "key").join(points, "set_id").groupBy("key").applyInArrow(search, "a long, b long").distinct()
+
+
+def possible(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links whose group counts allow that they are similar; far fewer whole sets are then moved to verify them."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = points_of(batch.column(2)), points_of(batch.column(3))
+            near = (100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * (a.sum(axis=1) + b.sum(axis=1))
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("counts").alias(f"{name}_counts"))
+    both = links.join(side("a"), "a").join(side("b"), "b")
+    return both.select("a", "b", "a_counts", "b_counts").mapInArrow(bound, "a long, b long")
 
 
 def verified(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -240,18 +264,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     nodes = links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     meeting = known.join(nodes, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists([shingles(t.as_py(), size).view(np.int64) for t in batch.column(1)], pa.int64())], names=["set_id", "shingles"])
-
     texts = documents.select("doc_id", "text").join(meeting, documents["doc_id"].eqNullSafe(meeting["doc_id"])).select("set_id", "text")
-    texts.mapInArrow(hashed, "set_id long, shingles array<long>").write.parquet(f"{folder}/sets")
+    sets_of(texts, size, percent).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    near = verified(links, sets, percent).checkpoint()
+    near = verified(possible(links, sets, percent), sets, percent).checkpoint()
     parts = components(near)
-    points = as_points(sets, percent).join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
-    met = points.select("set_id", "n_shingles", "counts", F.coalesce("component", "set_id").alias("component"), F.explode("keys").alias("key"))
-    missed = missed_links(met, percent).join(links, ["a", "b"], "left_anti")
+    points = sets.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
+    met = points.select("set_id", F.coalesce("component", "set_id").alias("component"), F.explode("keys").alias("key"))
+    missed = missed_links(met, sets, percent).join(links, ["a", "b"], "left_anti")
     missed = missed.join(links.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
     parts = components(near.unionByName(verified(missed, sets, percent)))
     placed = known.select("doc_id", "n_shingles", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
