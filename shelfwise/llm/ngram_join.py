@@ -6,8 +6,8 @@ much that the groups would be tiny meet by single n-grams instead: the first one
 The group counts of those that meet are points in a tree of bounding boxes.  Two sets can't share more than the sum of the lesser counts, which
 rules out most pairs, box by box; the pairs that are left are verified on the whole sets.
 
-A group of near copies isn't compared pair by pair.  Those that meet are first compared with a few of them only.  A second
-pass then compares, within what meets, just the documents that aren't connected yet.
+A group of near copies isn't compared pair by pair.  Those that meet are first compared with a few of them only.  Further
+passes then compare, within what meets, just the documents that aren't connected yet.
 """
 
 from __future__ import annotations
@@ -117,35 +117,36 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
 
 
 def described(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, keys) of each document; equal sets have one set_id, empty ones have none."""
+    """(doc_id, n_shingles, set_id, keys, counts) of each document: its set, where it meets others, and its group counts.
+
+    Equal sets have one set_id, empty ones have none.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.slice(at, 2000)
-                sizes, ids, keys = [], [], []
+                sizes, ids, keys, counts = [], [], [], []
                 for text in part.column(1):
                     hashes = shingles(text.as_py(), size)
                     sizes.append(len(hashes))
                     ids.append(int(mixed(hashes * np.uint64(3) + np.uint64(len(hashes))).sum().view(np.int64)) if len(hashes) else None)
                     keys.append(meeting_keys(hashes, percent).view(np.int64))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists(keys, pa.int64())], names=["doc_id", "n_shingles", "set_id", "keys"])
+                    counts.append(np.bincount((hashes & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES).astype(np.uint32).tobytes())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists(keys, pa.int64()), pa.array(counts, pa.binary())], names=["doc_id", "n_shingles", "set_id", "keys", "counts"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>")
+    return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>, counts binary")
 
 
-def sets_of(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(set_id, shingles, keys, counts) of texts (set_id, text): their n-grams, where they meet, and their group counts."""
+def sets_of(texts: DataFrame, size: int) -> DataFrame:
+    """(set_id, shingles) of texts (set_id, text)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [shingles(text.as_py(), size) for text in batch.column(1)]
-            counts = [np.bincount((h & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES).astype(np.uint32).tobytes() for h in hashes]
-            columns = [lists([h.view(np.int64) for h in hashes], pa.int64()), lists([meeting_keys(h, percent).view(np.int64) for h in hashes], pa.int64()), pa.array(counts, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["set_id", "shingles", "keys", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists([shingles(t.as_py(), size).view(np.int64) for t in batch.column(1)], pa.int64())], names=["set_id", "shingles"])
 
-    return texts.select("set_id", "text").mapInArrow(describe, "set_id long, shingles array<long>, keys array<long>, counts binary")
+    return texts.select("set_id", "text").mapInArrow(describe, "set_id long, shingles array<long>")
 
 
 def points_of(counts: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -210,11 +211,14 @@ def unconnected_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray,
             yield np.full(len(later), order[i]), order[later]
 
 
-def missed_links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def missed_links(points: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """(a, b): the pairs of sets that meet in a key, belong to different components and may be similar.
 
-    `met` has key, set_id and component.  Counts are only brought to the keys in which components still meet.
+    `points` has set_id, n_shingles, keys and counts, `parts` the components.  Counts are only brought to the keys in which
+    components still meet.
     """
+    placed = points.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
+    met = placed.select("set_id", F.coalesce("component", "set_id").alias("component"), F.explode("keys").alias("key"))
     mixed_keys = met.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
 
     def search(table: pa.Table) -> pa.Table:
@@ -224,11 +228,10 @@ def missed_links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         a, b = (np.concatenate(x) for x in zip(*found))
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    points = sets.select("set_id", F.size("shingles").cast("long").alias("n_shingles"), "counts")
-    return met.join(mixed_keys, "key").join(points, "set_id").groupBy("key").applyInArrow(search, "a long, b long").distinct()
+    return met.join(mixed_keys, "key").join(points.drop("keys"), "set_id").groupBy("key").applyInArrow(search, "a long, b long").distinct()
 
 
-def possible(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def possible(links: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """The links whose group counts allow that they are similar; far fewer whole sets are then moved to verify them."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +240,7 @@ def possible(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             near = (100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * (a.sum(axis=1) + b.sum(axis=1))
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("counts").alias(f"{name}_counts"))
+    side = lambda name: points.select(F.col("set_id").alias(name), F.col("counts").alias(f"{name}_counts"))
     both = links.join(side("a"), "a").join(side("b"), "b")
     return both.select("a", "b", "a_counts", "b_counts").mapInArrow(bound, "a long, b long")
 
@@ -261,18 +264,20 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     known = spark.read.parquet(f"{folder}/described")
     candidate_links(known).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    nodes = links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    meeting = known.join(nodes, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-
-    texts = documents.select("doc_id", "text").join(meeting, documents["doc_id"].eqNullSafe(meeting["doc_id"])).select("set_id", "text")
-    sets_of(texts, size, percent).write.parquet(f"{folder}/sets")
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    known.join(ends(links), "set_id").dropDuplicates(["set_id"]).write.parquet(f"{folder}/points")
+    points = spark.read.parquet(f"{folder}/points")
+    # What may be similar to anything is found by counts alone, so only these texts are turned into sets again.
+    close = possible(links, points, percent).checkpoint()
+    tried = close.unionByName(missed_links(points.drop("doc_id"), components(close), percent)).distinct().checkpoint()
+    needed = points.select("set_id", "doc_id").join(ends(tried), "set_id")
+    texts = documents.select("doc_id", "text").join(needed, documents["doc_id"].eqNullSafe(needed["doc_id"])).select("set_id", "text")
+    sets_of(texts, size).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    near = verified(possible(links, sets, percent), sets, percent).checkpoint()
-    parts = components(near)
-    points = sets.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
-    met = points.select("set_id", F.coalesce("component", "set_id").alias("component"), F.explode("keys").alias("key"))
-    missed = missed_links(met, sets, percent).join(links, ["a", "b"], "left_anti")
-    missed = missed.join(links.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
+    near = verified(tried, sets, percent).checkpoint()
+    missed = missed_links(points.drop("doc_id"), components(near), percent)
+    for a, b in (("a", "b"), ("b", "a")):
+        missed = missed.join(tried.select(F.col("a").alias(a), F.col("b").alias(b)), ["a", "b"], "left_anti")
     parts = components(near.unionByName(verified(missed, sets, percent)))
     placed = known.select("doc_id", "n_shingles", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
