@@ -2,7 +2,7 @@
 
 The n-grams of a text are hashed into groups.  Two similar sets differ in fewer n-grams than there are groups, so at
 least one group is equal in both: documents meet by the contents of a group, never by pairs.  Sets that may differ in so
-much that the groups would be tiny meet by single n-grams instead: the first ones in hash order, more than can differ.
+much that the groups would be tiny meet by single n-grams instead: the longest ones, more of them than can differ.
 The group counts of those that meet are points in a tree of bounding boxes.  Two sets can't share more than the sum of the lesser counts, which
 rules out most pairs, box by box; the pairs that are left are verified on the whole sets.
 
@@ -51,6 +51,7 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def shingles(text: str | None, size: int) -> np.ndarray:
     """The distinct hashes, in order, of every `size` words in a row, with A-Z in lower case.
 
+    The longest come first: a hash begins with the n-gram's length.  Long n-grams are rare, so few texts meet by them.
     A text with fewer words has one hash, of all of them; one without words has none.
     """
     words = (text or "").encode().lower().split()
@@ -64,7 +65,9 @@ def shingles(text: str | None, size: int) -> np.ndarray:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTERS[letters] * up[: len(letters)])])
         starts = np.concatenate([np.zeros(1, np.int64), ends[:-1] + 1])[: len(some) - size + 1]
         ends = ends[size - 1 :]
-        found.append(mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)))
+        lengths = (ends - starts).astype(np.uint64)
+        hashes = mixed((sums[ends] - sums[starts]) * down[starts] + lengths)
+        found.append(hashes >> np.uint64(8) | (np.uint64(255) - np.minimum(lengths, np.uint64(255))) << np.uint64(56))
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
@@ -98,6 +101,7 @@ def meeting_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     size, keys = len(hashes), []
     if percent < LEAST_GROUPED:
         return hashes[: size - -(-size * percent // 100) + 1] if size else hashes
+    hashes = np.sort(mixed(hashes))
     for level in levels(percent):
         if level.low * percent <= 100 * size and size <= level.high and level.groups and size:
             group = ((hashes >> np.uint64(32)) * np.uint64(level.groups)) >> np.uint64(32)
@@ -132,7 +136,7 @@ def described(documents: DataFrame, size: int, percent: int) -> DataFrame:
                     sizes.append(len(hashes))
                     ids.append(int(mixed(hashes * np.uint64(3) + np.uint64(len(hashes))).sum().view(np.int64)) if len(hashes) else None)
                     keys.append(meeting_keys(hashes, percent).view(np.int64))
-                    counts.append(np.bincount((hashes & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES).astype(np.uint32).tobytes())
+                    counts.append(group_counts(hashes))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists(keys, pa.int64()), pa.array(counts, pa.binary())], names=["doc_id", "n_shingles", "set_id", "keys", "counts"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -149,8 +153,16 @@ def sets_of(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("set_id", "text").mapInArrow(describe, "set_id long, shingles array<long>")
 
 
+def group_counts(hashes: np.ndarray) -> bytes:
+    """How many hashes fall into each of COORDINATES groups, in a byte each if none has more."""
+    counts = np.bincount((hashes & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES)
+    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+
+
 def points_of(counts: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(counts.to_pylist()), np.uint32).reshape(-1, COORDINATES).astype(np.int64)
+    """Group counts as the rows of a matrix."""
+    rows = [np.frombuffer(c, np.uint8 if len(c) == COORDINATES else np.uint32) for c in counts.to_pylist()]
+    return np.stack(rows).astype(np.int32) if rows else np.zeros((0, COORDINATES), np.int32)
 
 
 def star(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
