@@ -2,7 +2,8 @@
 
 The n-grams of a text are hashed into groups.  Two similar sets differ in fewer n-grams than there are groups, so at
 least one group is equal in both: documents meet by the contents of a group, never by pairs.  Sets that may differ in so
-much that the groups would be tiny meet by single n-grams instead: the longest ones, more of them than can differ.
+much that the groups would be tiny meet by single n-grams instead: the rarest ones, more of them than can differ.  What is rare
+is read from a table of fixed size that counts all n-grams of all texts, so passages that many texts quote don't bring them together.
 The group counts of those that meet are points in a tree of bounding boxes.  Two sets can't share more than the sum of the lesser counts, which
 rules out most pairs, box by box; the pairs that are left are verified on the whole sets.
 
@@ -12,7 +13,8 @@ passes then compare, within what meets, just the documents that aren't connected
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import ceil, exp
 
@@ -31,6 +33,8 @@ CENTRES = 4
 #: From this similarity on, groups have enough n-grams to meet by.
 LEAST_GROUPED = 86
 WORDS_AT_ONCE = 1 << 16
+#: Places of a table of counts, and of each part in which it is summed up.
+PLACES, PART = 1 << 24, 1 << 18
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 
@@ -51,7 +55,7 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def shingles(text: str | None, size: int) -> np.ndarray:
     """The distinct hashes, in order, of every `size` words in a row, with A-Z in lower case.
 
-    The longest come first: a hash begins with the n-gram's length.  Long n-grams are rare, so few texts meet by them.
+    The longest come first: a hash begins with the n-gram's length.  Of n-grams that seem equally rare, long ones are rarer.
     A text with fewer words has one hash, of all of them; one without words has none.
     """
     words = (text or "").encode().lower().split()
@@ -71,6 +75,43 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
+def counted(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """How many sets of hashes fall on each of PLACES places, over all rows, as eight times the logarithm in a byte.
+
+    The table has the same size for any input.  With more hashes than places, only the more frequent ones stand out.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(PLACES, np.uint32)
+        for batch in batches:
+            for hashes in hashes_of(batch):
+                counts[hashes & np.uint64(PLACES - 1)] += 1
+        for part, some in enumerate(counts.reshape(-1, PART)):
+            if some.any():
+                packed = zlib.compress(some.astype(np.uint8 if some.max() < 256 else np.uint32), 1)
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([packed])], names=["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for part, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                some = zlib.decompress(packed)
+                sums[part] = sums.get(part, np.zeros(PART, np.int64)) + np.frombuffer(some, np.uint8 if len(some) == PART else np.uint32)
+        for part, some in sums.items():
+            scaled = np.minimum(np.ceil(8 * np.log2(1 + some)), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([scaled.tobytes()])], names=["part", "counts"])
+
+    schema, table = "part long, counts binary", np.zeros((PLACES // PART, PART), np.uint8)
+    for row in rows.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
+        table[row["part"]] = np.frombuffer(row["counts"], np.uint8)
+    return table.ravel()
+
+
+def ngram_counts(documents: DataFrame, size: int) -> np.ndarray:
+    """In how many texts the n-grams of each place are."""
+    return counted(documents.select("text"), lambda batch: (shingles(text.as_py(), size) for text in batch.column(0)))
+
+
 class Level:
     """Sets of `low` to `high` n-grams, and how many groups they are hashed into.
 
@@ -96,11 +137,15 @@ def levels(percent: int) -> list[Level]:
     return found
 
 
-def meeting_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """The contents of each group of a set as one number.  Any two similar sets that aren't equal have one in common."""
+def meeting_keys(hashes: np.ndarray, percent: int, counts: np.ndarray | None = None) -> np.ndarray:
+    """The contents of each group of a set as one number.  Any two similar sets that aren't equal have one in common.
+
+    With `counts` of all n-grams, the keys are the set's rarest n-grams.
+    """
     size, keys = len(hashes), []
-    if percent < LEAST_GROUPED:
-        return hashes[: size - -(-size * percent // 100) + 1] if size else hashes
+    if counts is not None:
+        order = np.argsort(counts[hashes & np.uint64(PLACES - 1)], kind="stable")
+        return hashes[order[: size - -(-size * percent // 100) + 1]] if size else hashes
     hashes = np.sort(mixed(hashes))
     for level in levels(percent):
         if level.low * percent <= 100 * size and size <= level.high and level.groups and size:
@@ -125,6 +170,7 @@ def described(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
     Equal sets have one set_id, empty ones have none.
     """
+    known = documents.sparkSession.sparkContext.broadcast(ngram_counts(documents, size) if percent < LEAST_GROUPED else None)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,8 +180,8 @@ def described(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 for text in part.column(1):
                     hashes = shingles(text.as_py(), size)
                     sizes.append(len(hashes))
-                    ids.append(int(mixed(hashes * np.uint64(3) + np.uint64(len(hashes))).sum().view(np.int64)) if len(hashes) else None)
-                    keys.append(meeting_keys(hashes, percent).view(np.int64))
+                    ids.append(set_id(hashes))
+                    keys.append(meeting_keys(hashes, percent, known.value).view(np.int64))
                     counts.append(group_counts(hashes))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists(keys, pa.int64()), pa.array(counts, pa.binary())], names=["doc_id", "n_shingles", "set_id", "keys", "counts"])
 
@@ -143,14 +189,26 @@ def described(documents: DataFrame, size: int, percent: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>, counts binary")
 
 
-def sets_of(texts: DataFrame, size: int) -> DataFrame:
-    """(set_id, shingles) of texts (set_id, text)."""
+def set_id(hashes: np.ndarray) -> int | None:
+    """One number for a set, none for an empty one."""
+    return int(mixed(hashes * np.uint64(3) + np.uint64(len(hashes))).sum().view(np.int64)) if len(hashes) else None
+
+
+def sets_of(documents: DataFrame, needed: DataFrame, size: int) -> DataFrame:
+    """(set_id, shingles), once each, of the documents whose doc_id is in `needed`, and maybe of a few others.
+
+    A table of fixed size tells which are needed, so texts needn't be moved to find out.
+    """
+    place = F.xxhash64("doc_id").alias("place")
+    marks = documents.sparkSession.sparkContext.broadcast(counted(needed.select(place), lambda batch: [batch.column(0).to_numpy().view(np.uint64)]))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists([shingles(t.as_py(), size).view(np.int64) for t in batch.column(1)], pa.int64())], names=["set_id", "shingles"])
+            marked = marks.value[batch.column(0).to_numpy().view(np.uint64) & np.uint64(PLACES - 1)] > 0
+            sets = [shingles(text.as_py(), size) for text in batch.column(1).filter(pa.array(marked))]
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), lists([s.view(np.int64) for s in sets], pa.int64())], names=["set_id", "shingles"])
 
-    return texts.select("set_id", "text").mapInArrow(describe, "set_id long, shingles array<long>")
+    return documents.select(place, "text").mapInArrow(describe, "set_id long, shingles array<long>").where("set_id is not null").dropDuplicates(["set_id"])
 
 
 def group_counts(hashes: np.ndarray) -> bytes:
@@ -282,9 +340,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     # What may be similar to anything is found by counts alone, so only these texts are turned into sets again.
     close = possible(links, points, percent).checkpoint()
     tried = close.unionByName(missed_links(points.drop("doc_id"), components(close), percent)).distinct().checkpoint()
-    needed = points.select("set_id", "doc_id").join(ends(tried), "set_id")
-    texts = documents.select("doc_id", "text").join(needed, documents["doc_id"].eqNullSafe(needed["doc_id"])).select("set_id", "text")
-    sets_of(texts, size).write.parquet(f"{folder}/sets")
+    sets_of(documents, points.select("set_id", "doc_id").join(ends(tried), "set_id"), size).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     near = verified(tried, sets, percent).checkpoint()
     missed = missed_links(points.drop("doc_id"), components(near), percent)
@@ -298,8 +354,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 
 def one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates: of each component the one with the least doc_id, once, with all its columns."""
-    first = near_duplicates(documents, size, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
-    return documents.join(first, documents["doc_id"].eqNullSafe(first["first"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
+    first = near_duplicates(documents, size, percent).where("doc_id <=> component_id").select(key).distinct()
+    # Both steps need the rows of one key together, so the texts are moved once.
+    keyed = documents.select(key, F.xxhash64("text").alias("same"), F.struct("*").alias("document"))
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key", "same"]).select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

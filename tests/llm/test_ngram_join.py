@@ -52,6 +52,7 @@ def test_groups_equal_those_of_all_pairs(spark, tmp_path, size, percent):
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_always_meet(percent):
     draw = np.random.default_rng(3)
+    counts = draw.integers(0, 5, ngram_join.PLACES, np.uint8) if percent < ngram_join.LEAST_GROUPED else None
     for _ in range(2000):
         n = int(draw.integers(5, 400))
         a = draw.integers(0, 1 << 64, n, np.uint64)
@@ -60,8 +61,16 @@ def test_similar_sets_always_meet(percent):
         a, b = np.unique(a), np.unique(b)
         shared = len(np.intersect1d(a, b))
         if lost // 20 and 100 * shared >= percent * (len(a) + len(b) - shared):
-            assert len(np.intersect1d(ngram_join.meeting_keys(a, percent), ngram_join.meeting_keys(b, percent)))
+            assert len(np.intersect1d(ngram_join.meeting_keys(a, percent, counts), ngram_join.meeting_keys(b, percent, counts)))
 
 
 def test_empty_table(spark, tmp_path):
     assert ngram_join.near_duplicate_documents(spark, save_texts(spark, tmp_path, [])).count() == 0
+
+
+def test_one_of_each_keeps_whole_rows_once(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, long, "x"), (2, long + " more", "y"), (3, None, "z"), (3, None, "z"), (None, "other words", "k"), (None, "", "key"), (4, long, "x")]
+    got = ngram_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string, key string"))
+    assert got.columns == ["doc_id", "text", "key"]
+    assert bag(got, "doc_id", "text", "key") == bag(spark.createDataFrame([rows[0], rows[2], rows[4], rows[5]], got.schema), "doc_id", "text", "key")
