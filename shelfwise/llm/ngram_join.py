@@ -19,6 +19,7 @@ from functools import lru_cache
 from math import ceil, exp
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +113,21 @@ def ngram_counts(documents: DataFrame, size: int) -> np.ndarray:
     return counted(documents.select("text"), lambda batch: (shingles(text.as_py(), size) for text in batch.column(0)))
 
 
+def in_any(ids: DataFrame) -> Callable[[Column], Column]:
+    """A function that tells of a number whether it is in the one column of `ids`; it may say yes of a few others too.
+
+    The table behind it has a fixed size, so rows can be told apart where they are.
+    """
+    hashes_of = lambda numbers: numbers.to_numpy().view(np.uint64)
+    marks = ids.sparkSession.sparkContext.broadcast(counted(ids, lambda batch: [hashes_of(batch.column(0))]))
+
+    @F.pandas_udf("boolean")
+    def found(numbers: pd.Series) -> pd.Series:
+        return pd.Series(marks.value[hashes_of(numbers) & np.uint64(PLACES - 1)] > 0)
+
+    return found
+
+
 class Level:
     """Sets of `low` to `high` n-grams, and how many groups they are hashed into.
 
@@ -196,19 +212,16 @@ def set_id(hashes: np.ndarray) -> int | None:
 
 def sets_of(documents: DataFrame, needed: DataFrame, size: int) -> DataFrame:
     """(set_id, shingles), once each, of the documents whose doc_id is in `needed`, and maybe of a few others.
-
-    A table of fixed size tells which are needed, so texts needn't be moved to find out.
     """
-    place = F.xxhash64("doc_id").alias("place")
-    marks = documents.sparkSession.sparkContext.broadcast(counted(needed.select(place), lambda batch: [batch.column(0).to_numpy().view(np.uint64)]))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marked = marks.value[batch.column(0).to_numpy().view(np.uint64) & np.uint64(PLACES - 1)] > 0
-            sets = [shingles(text.as_py(), size) for text in batch.column(1).filter(pa.array(marked))]
+            sets = [shingles(text.as_py(), size) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), lists([s.view(np.int64) for s in sets], pa.int64())], names=["set_id", "shingles"])
 
-    return documents.select(place, "text").mapInArrow(describe, "set_id long, shingles array<long>").where("set_id is not null").dropDuplicates(["set_id"])
+    wanted = in_any(needed.select(F.xxhash64("doc_id")))
+    texts = documents.where(wanted(F.xxhash64("doc_id"))).select("text")
+    return texts.mapInArrow(describe, "set_id long, shingles array<long>").where("set_id is not null").dropDuplicates(["set_id"])
 
 
 def group_counts(hashes: np.ndarray) -> bytes:
@@ -354,11 +367,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 
 def one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates: of each component the one with the least doc_id, once, with all its columns."""
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
-    first = near_duplicates(documents, size, percent).where("doc_id <=> component_id").select(key).distinct()
-    # Both steps need the rows of one key together, so the texts are moved once.
-    keyed = documents.select(key, F.xxhash64("text").alias("same"), F.struct("*").alias("document"))
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key", "same"]).select("document.*")
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    ids = near_duplicates(documents, size, percent).groupBy(key.alias("key")).agg(F.bool_or(F.expr("doc_id <=> component_id")).alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
+    # Only texts that may go, or whose doc_id is there twice, have to be moved.
+    doubtful = in_any(ids.where("not first or n > 1").select(F.xxhash64("key")))(F.xxhash64(key))
+    keyed = documents.where(doubtful).select(key.alias("key"), F.xxhash64("text").alias("same"), F.struct("*").alias("document"))
+    rest = keyed.join(ids.where("first"), "key", "left_semi").dropDuplicates(["key", "same"]).select("document.*")
+    return documents.where(~doubtful).union(rest)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
