@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import number_rows
 from shelfwise.operators.log import all_present, inventory_log, latest_versions
-from shelfwise.schema import FACT_COLUMNS, FACT_MEASURES, LOG_REQUIRED
+from shelfwise.schema import FACT_COLUMNS, FACT_MEASURES, FEED_COLUMNS, LOG_REQUIRED
 from shelfwise.functions.sqltext import DIMENSIONS_SQL, LOG_SQL
 
 # name -> (natural key columns in the feed, dimension column names, key column)
@@ -124,6 +124,21 @@ def build_star_schema(feed: DataFrame) -> StarSchema:
     return StarSchema(store, product, weather, season, fact)
 
 
+def log_of_model(schema: StarSchema) -> DataFrame:
+    """The inventory log under the feed's column names, from the fact and its dimensions.
+
+    Every report that takes a log takes this one, so a stored model is not de-duplicated again.
+    """
+    joined = schema.fact.join(schema.store, "store_key").join(schema.product, "product_key").join(schema.weather, "weather_key").join(schema.season, "season_key")
+    names = {src: dst for src, dst in FACT_MEASURES} | {
+        "weather_condition": "weather_type",
+        "seasonality": "season_name",
+        "holiday_promotion": "holiday_flag",
+        "competitor_pricing": "competition",
+    }
+    return joined.select(*[F.col(names.get(c, c)).alias(c) for c in FEED_COLUMNS])
+
+
 def fact_inventory_log(feed: DataFrame) -> DataFrame:
     """The keyed inventory_log fact, without writing anything."""
     return build_star_schema(feed).fact

@@ -25,20 +25,25 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.key = key
         self.version = version
+        self.schema = None
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows as partition ``batch_id`` (idempotent)."""
+        stored = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self.schema = stored.schema
         (
-            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
+            stored.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(self.path)
         )
 
     def changes(self, spark: SparkSession) -> DataFrame:
-        """Every stored row with the batch that wrote it."""
-        return spark.read.parquet(self.path)
+        """Every stored row with the batch that wrote it.
+
+        Batches without rows leave no file to read the columns from, so those of the last batch are used.
+        """
+        return (spark.read.schema(self.schema) if self.schema else spark.read).parquet(self.path)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Per key, the row with the greatest version (ties broken by later batch)."""

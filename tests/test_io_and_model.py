@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from conftest import as_bag
 from shelfwise.functions.keys import number_rows
-from shelfwise.operators import model
+from shelfwise.operators import model, replenishment, sales, stock
+from shelfwise.operators.log import inventory_log
 from shelfwise.plans import io, jobs
 from shelfwise.schema import FEED_SCHEMA
 from shelfwise.session import scratch_path
@@ -74,3 +75,13 @@ def test_clean_model_saves(spark, data_dir):
     paths = jobs.save_star_schema(model.build_star_schema(feed), out)
     fact = spark.read.parquet(paths["inventory_log"])
     assert fact.count() == fact.select("log_date", "store_key", "product_key").distinct().count()
+
+
+def test_reports_read_the_stored_model(spark, data_dir):
+    feed = spark.read.parquet(f"{data_dir}/odd/inventory_feed.parquet")
+    out = scratch_path(spark, "model")
+    jobs.save_star_schema(model.build_star_schema(feed), out)
+    stored, log = model.log_of_model(jobs.load_star_schema(spark, out)), inventory_log(feed)
+    for report in (stock.understock_rate, replenishment.lead_times, sales.promotion_sales, sales.weather_sales, sales.seasonal_category_sales, sales.price_position):
+        rows = as_bag(report(stored).collect())
+        assert rows and rows == as_bag(report(log).collect())

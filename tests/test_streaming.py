@@ -51,3 +51,14 @@ def test_stream_restart_matches_batch(spark, data_dir):
 
     want = latest_versions(feed.where(all_present(["log_date", "region", "category"]))).select(*FEED_COLUMNS, "loaded_at")
     assert as_bag(fs.current_records(spark, records).collect()) == as_bag(want.collect())
+
+
+def test_stream_that_starts_without_a_valid_row(spark, data_dir):
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/inventory_feed.parquet").where(F.col("log_date") == dt.date(2022, 1, 3))
+    src, root = scratch_path(spark, "arrivals"), scratch_path(spark, "daily")
+    feed.withColumn("region", F.lit(None).cast("string")).coalesce(1).write.parquet(f"{src}/1")
+    table = fs.daily_store_sales(fs.read_feed_stream(spark, f"{src}/*"), root)
+    assert fs.current_daily_store_sales(spark, table).count() == 0
+    feed.coalesce(1).write.parquet(f"{src}/2")
+    table = fs.daily_store_sales(fs.read_feed_stream(spark, f"{src}/*"), root)
+    assert as_bag(fs.current_daily_store_sales(spark, table).collect()) == as_bag(daily_store_sales(inventory_log(feed)).collect())
