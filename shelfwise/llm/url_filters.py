@@ -66,10 +66,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return counted.join(total, "source").select("source", "target", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def host_scores(spark: SparkSession, edges: DataFrame, seeds: DataFrame, steps: int = 8) -> DataFrame:
-    """(host, trust, distrust) after `steps` steps from `seeds` (host, kind, score), whose scores add up to 1 for each kind.
+def host_scores(spark: SparkSession, edges: DataFrame, seeds: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """(host, trust, distrust) from `seeds` (host, kind, score), whose scores add up to 1 for each kind.
 
-    Trust follows edges, distrust follows them backwards; one join a step spreads both.
+    Trust follows edges, distrust follows them backwards; one join a step spreads both.  Every four steps the scores are
+    compared with those before, until their changes add up to less than `tolerance`.  What they would still change after
+    that is about as much.
     """
     ensure_checkpoint_dir(spark)
     back = edges.groupBy("target").agg(F.sum("weight").alias("total"))
@@ -77,12 +79,15 @@ def host_scores(spark: SparkSession, edges: DataFrame, seeds: DataFrame, steps:
     forward = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "weight")
     spread = forward.unionByName(reverse).checkpoint()
     start = seeds.select("kind", "host", ((1 - FOLLOWED) * F.col("score")).alias("score"))
-    ranks = seeds
-    for step in range(1, steps + 1):
-        passed = ranks.join(spread, ["kind", "host"]).select("kind", F.col("to").alias("host"), (FOLLOWED * F.col("score") * F.col("weight")).alias("score"))
-        ranks = start.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 4 == 0 or step == steps:
-            ranks = ranks.checkpoint()
+    ranks, change = seeds.checkpoint(), tolerance
+    while change >= tolerance:
+        before = ranks
+        for _ in range(4):
+            passed = ranks.join(spread, ["kind", "host"]).select("kind", F.col("to").alias("host"), (FOLLOWED * F.col("score") * F.col("weight")).alias("score"))
+            ranks = start.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        ranks = ranks.checkpoint()
+        both = ranks.unionByName(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("change"))
+        change = both.agg(F.sum("change")).first()[0] or 0.0
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -35,6 +35,13 @@ def test_longest_rule_wins_and_links_decide_the_rest(spark, tmp_path):
     assert {p for p, r in got.items() if r.verdict == "block"} == {2, 3, 4, 9, 11, 13}
 
 
+def test_distrust_reaches_hosts_many_links_away(spark, tmp_path):
+    hosts = ["net"] + [f"h{i}.info" for i in range(12)]
+    pages = [(i, f"http://{host}/", f'<a href="http://{hosts[i - 1]}/">x</a>' if i else "") for i, host in enumerate(hosts)]
+    folder = save(spark, tmp_path, "pages", pages, "page_id long, url string, html string")
+    assert all(r.distrust > 0 for r in url_filters.page_verdicts(spark, folder).collect())
+
+
 def test_empty_tables(spark, tmp_path):
     folder = save_texts(spark, tmp_path, [])
     save(spark, tmp_path, "pages", [], "page_id long, url string, html string")
