@@ -1,8 +1,10 @@
 """Judges page urls by rules, and hosts that no rule covers by their place in the link graph.
 
-Trust starts at hosts that a rule allows and follows their links; distrust starts at hosts that a rule blocks and follows
-links backwards, to those who link to them.  Both are personalised PageRanks.  A host with more distrust than trust is
-blocked.  Hosts also link to the host they are a subdomain of, and back: they have one owner.
+A host's distrust is the chance that a surfer who starts there, follows links and stops at random ends on a page that a rule
+blocks.  Its trust is the chance to end on an allowed page by following links backwards.  Both are personalised PageRanks
+between 0 and 1, and neither is less than the share of the host's own pages that rules judge so.  A host is blocked if its
+distrust exceeds both its trust and DISTRUSTED, so a few blocked pages don't condemn the others.  Hosts also link to the host
+they are a subdomain of, and back: they have one owner.
 """
 
 from __future__ import annotations
@@ -16,6 +18,11 @@ from shelfwise.llm.expressions import lower_ascii
 from shelfwise.session import ensure_checkpoint_dir
 
 FOLLOWED = 0.85
+#: The least distrust that blocks a host, where 1 is that of a host with only blocked pages.  If such a host and one without
+#: ruled pages link only to each other, the other has 0.46.
+DISTRUSTED = 0.4
+#: A small graph takes few tasks a step, so that many steps don't leave many small files.
+ROWS_PER_TASK = 100_000
 
 
 class Rule(NamedTuple):
@@ -66,30 +73,42 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return counted.join(total, "source").select("source", "target", (F.col("n") / F.col("total")).alias("weight"))
 
 
+def seed_shares(ruled: DataFrame) -> DataFrame:
+    """(host, kind, score): the share of each host's paths that rules allow (trust) or block (distrust), where there are any."""
+    paths = ruled.select("host", "path", "ruling").distinct()
+    share = lambda kind, ruling: F.struct(F.lit(kind).alias("kind"), F.avg(F.coalesce((F.col("ruling") == ruling).cast("double"), F.lit(0.0))).alias("score"))
+    hosts = paths.groupBy("host").agg(F.array(share("trust", "allow"), share("distrust", "block")).alias("shares"))
+    return hosts.select("host", F.inline("shares")).where("score > 0")
+
+
 def host_scores(spark: SparkSession, edges: DataFrame, seeds: DataFrame, tolerance: float = 0.001) -> DataFrame:
-    """(host, trust, distrust) from `seeds` (host, kind, score), whose scores add up to 1 for each kind.
+    """(host, trust, distrust) from `seeds` (host, kind, score).
 
-    Trust follows edges, distrust follows them backwards; one join a step spreads both.  Every four steps the scores are
-    compared with those before, until their changes add up to less than `tolerance`.  What they would still change after
-    that is about as much.
+    A host takes its distrust from those it links to and its trust from those that link to it, each by its part of the links;
+    one join a step spreads both.  One with nobody to take from keeps its seed.  Every four steps the scores are compared with
+    those before, until none has changed by `tolerance`.  What they would still change after that is about as much.
     """
     ensure_checkpoint_dir(spark)
+    seeds = seeds.checkpoint()
     back = edges.groupBy("target").agg(F.sum("weight").alias("total"))
-    reverse = edges.join(back, "target").select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), (F.col("weight") / F.col("total")).alias("weight"))
-    forward = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "weight")
+    forward = edges.join(back, "target").select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), (F.col("weight") / F.col("total")).alias("weight"))
+    reverse = edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "weight")
     spread = forward.unionByName(reverse).checkpoint()
-    start = seeds.select("kind", "host", ((1 - FOLLOWED) * F.col("score")).alias("score"))
-    ranks, change = seeds.checkpoint(), tolerance
+    takers = spread.select("kind", F.col("to").alias("host"), F.lit(1 - FOLLOWED).alias("own")).distinct()
+    start = seeds.join(takers, ["kind", "host"], "left").select("kind", "host", (F.col("score") * F.coalesce("own", F.lit(1.0))).alias("score")).checkpoint()
+    parts = 1 + (spread.count() + start.count()) // ROWS_PER_TASK
+    spread, start = spread.coalesce(parts), start.coalesce(parts)
+    ranks, change = seeds.coalesce(parts), tolerance
     while change >= tolerance:
         before = ranks
         for _ in range(4):
             passed = ranks.join(spread, ["kind", "host"]).select("kind", F.col("to").alias("host"), (FOLLOWED * F.col("score") * F.col("weight")).alias("score"))
             ranks = start.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        ranks = ranks.checkpoint()
-        both = ranks.unionByName(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("change"))
-        change = both.agg(F.sum("change")).first()[0] or 0.0
-    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    return ranks.groupBy("host").agg(of("trust"), of("distrust"))
+        ranks = ranks.coalesce(parts).checkpoint()
+        both = ranks.unionByName(before.select("kind", "host", (-F.col("score")).alias("score"))).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("change"))
+        change = both.agg(F.max("change")).first()[0] or 0.0
+    of = lambda kind: F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
+    return ranks.unionByName(seeds.select("kind", "host", "score")).groupBy(F.col("host").alias("host")).agg(of("trust"), of("distrust"))
 
 
 def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
@@ -100,10 +119,9 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule] = RULES)
     """
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
     ruled = parsed.withColumn("rule", longest_rule(rules, "text")).withColumn("ruling", longest_rule(rules, "verdict"))
-    seeds = ruled.where("ruling is not null").groupBy("host", F.when(F.col("ruling") == "allow", "trust").otherwise("distrust").alias("kind")).agg(F.count(F.lit(1)).alias("n"))
-    totals = seeds.groupBy("kind").agg(F.sum("n").alias("total"))
-    scores = host_scores(spark, host_edges(parsed), seeds.join(totals, "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("score")))
-    verdict = F.coalesce("ruling", F.when(F.col("distrust") > F.col("trust"), "block"), F.lit("allow"))
+    scores = host_scores(spark, host_edges(parsed), seed_shares(ruled))
+    condemned = (F.col("distrust") > F.col("trust")) & (F.col("distrust") > DISTRUSTED)
+    verdict = F.coalesce("ruling", F.when(condemned, "block"), F.lit("allow"))
     return ruled.drop("html").join(scores, "host", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 
 

@@ -35,6 +35,18 @@ def test_longest_rule_wins_and_links_decide_the_rest(spark, tmp_path):
     assert {p for p, r in got.items() if r.verdict == "block"} == {2, 3, 4, 9, 11, 13}
 
 
+def test_a_blocked_page_does_not_condemn_its_host(spark, tmp_path):
+    pages = [(10 * h + i, f"http://h{h}.example.com/{'de' if i == 0 else 'en'}/{i}", "") for h in range(4) for i in range(6)]
+    folder = save(spark, tmp_path, "pages", pages, "page_id long, url string, html string")
+    assert {r.page_id for r in url_filters.page_verdicts(spark, folder).collect() if r.verdict == "block"} == {0, 10, 20, 30}
+
+
+def test_many_hosts_that_link_to_a_blocked_one_are_blocked(spark, tmp_path):
+    pages = [(0, "http://net/", "")] + [(i, f"http://h{i}.info/", '<a href="http://net/">x</a>') for i in range(1, 30)]
+    folder = save(spark, tmp_path, "pages", pages, "page_id long, url string, html string")
+    assert all(r.verdict == "block" for r in url_filters.page_verdicts(spark, folder).collect())
+
+
 def test_distrust_reaches_hosts_many_links_away(spark, tmp_path):
     hosts = ["net"] + [f"h{i}.info" for i in range(12)]
     pages = [(i, f"http://{host}/", f'<a href="http://{hosts[i - 1]}/">x</a>' if i else "") for i, host in enumerate(hosts)]
