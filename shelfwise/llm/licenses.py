@@ -1,8 +1,8 @@
 """Finds licence texts by the digest of their canonical form.
 
-Copies of a licence differ in case, punctuation, line breaks, spelling and copyright lines.  The canonical form drops all
-of these, so one hash join of digests finds every such copy.  The units compared are a document's whole text and each of
-its lines, because notices mostly stand in a line of their own.
+Copies of a licence differ in case, punctuation, line breaks, spelling and comment signs.  The canonical form drops all of
+these.  Wherever a document has the first words of a known text, the digest of as many characters as that text has is compared
+with the known one.  So a notice within a sentence is found as well as a full licence amid other text, however it is wrapped.
 """
 
 from __future__ import annotations
@@ -23,36 +23,68 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 #: Spellings that licence matching guidelines treat as equal, and the one used here.
-SPELLINGS = [("licence", "license"), ("licenced", "licensed"), ("organisation", "organization"), ("whilst", "while"), ("merchantability", "merchantability"), ("noncommercial", "non commercial"), ("ver", "version"), ("v", "version")]
+SPELLINGS = [("licence", "license"), ("licenced", "licensed"), ("organisation", "organization"), ("whilst", "while"), ("merchantability", "merchantability"), ("noncommercial", "non commercial"), ("ver", "version"), ("v", "version"), ("copyright  owner", "copyright  holder")]
+#: Longer texts: SPDX identifier, and the first words, length and digest of the canonical form.  Each text is the part that all
+#: copies share, without names, addresses and appendices.
+TEXTS = [
+    ("MIT", "permission is hereby granted free", 988, "0cf21bdfd1964a97a8615e128534845826afbc887edc95aa5c925cbf64386b5c"),
+    ("BSD-2-Clause", "redistributions of source code must", 1055, "23d2e94fb2b9a6b7642bc9e7b06bb9bf0232a8465e4f77f4e44f57a5f04e3c8b"),
+    ("BSD-2-Clause", "redistributions of source code must", 1053, "2f211ef99fd2805c0bdee535418547548074288dbcd51269bd53b33dbb181cfa"),
+    ("BSD-3-Clause", "nor the names of its", 875, "6699c432fdd783246c7e7f7a010d041395e8569aec39557394d795fb96e4297c"),
+    ("Apache-2.0", "terms and conditions for use", 8802, "fb388936c12fba660a278043424b3f9a17c6b2e536674e390813ac3d06e7e73a"),
+    ("GPL-2.0", "terms and conditions for copying", 11794, "404d0fa7f4182a1ff4dc62e3d60300708a2c69f97bdd7ecf6f6dbef608da7a09"),
+    ("GPL-3.0", "terms and conditions 0 definitions", 27605, "04262fba2959e57aa1f32dd635b7cd2b84b6e83a6fa26338f8ef193b2d0d2b60"),
+    ("LGPL-2.1", "terms and conditions for copying", 17641, "46af65af0466e127606dfbe8082be71cd79886105c96974f9282e4b3ded9f227"),
+    ("LGPL-3.0", "this version of the gnu", 6930, "3c109b32fc12cedb18f514c338498353cbbafbc7ad3aa3aed8c864396943f25a"),
+    ("MPL-2.0", "1 definitions 1 1 contributor", 13626, "8f27174c93cb7f68399e5e71af858fdef9c2151b9de96b0dd9bab40a165711b3"),
+    ("ISC", "permission to use copy modify", 679, "217da0747cec63a2e734185db11cbaa819bcd9e5b83cd12f812128fffe66e26a"),
+]
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation, with single spaces and one spelling of each word."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©).*$", " ")
-    text = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", "  ")), F.lit(" "))
+    """Lower case, without punctuation, with single spaces and one spelling of each word."""
+    text = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "  ")), F.lit(" "))
     for other, usual in SPELLINGS:
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {usual} "))
     return F.trim(F.regexp_replace(text, " +", " "))
 
 
-def license_matches(documents: DataFrame, notices: DataFrame) -> DataFrame:
+def without_copyright_lines(text: Column) -> Column:
+    return F.regexp_replace(text, r"(?im)^[^\p{L}\n]*(?:copyright|\(c\)|©).*$", " ")
+
+
+def digests(texts: DataFrame) -> DataFrame:
+    """(license, start, size, digest) of `texts` (license, text): the canonical form's first five words, length and digest."""
+    forms = texts.select("license", canonical(F.col("text")).alias("form")).where("form != ''")
+    return forms.select("license", F.regexp_extract("form", r"^\S+(?: \S+){0,4}", 0).alias("start"), F.length("form").alias("size"), F.sha2("form", 256).alias("digest"))
+
+
+def places(form: Column, starts: list[str]) -> Column:
+    """How many characters of `form` stand before each of the `starts`, which follow a space."""
+    pieces = F.transform(F.split(form, f"(?= (?:{'|'.join(starts)}) )"), F.length)
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("found"))
+    step = lambda state, size: F.struct((state["at"] + size).alias("at"), F.concat(state["found"], F.array(state["at"] + size)).alias("found"))
+    return F.aggregate(pieces, begin, step, lambda state: F.slice(state["found"], 1, F.size(state["found"]) - 1))
+
+
+def license_matches(documents: DataFrame, notices: DataFrame, texts: list[tuple[str, str, int, str]] = TEXTS) -> DataFrame:
     """(doc_id, license, n_lines, whole_text): the licences found in each document.
 
-    `notices` has `license` and `text`; it is a list that people keep, so it fits a broadcast at any size of the corpus,
-    which Spark still decides by its size.  `n_lines` counts the lines that are the notice; `whole_text` says that the
-    document is nothing else.  Null and empty texts match nothing.  Rows that repeat a doc_id count together.
+    `notices` has `license` and `text`; `texts` are digests of longer texts.  Both are lists that people keep, so they fit a
+    broadcast at any size of the corpus.  `n_lines` counts the lines in which a copy begins, one for each copy; `whole_text`
+    says that the document is nothing else but copyright lines.  Null and empty texts match nothing.  Rows that repeat a doc_id
+    count together.
     """
-    known = notices.select("license", canonical(F.col("text")).alias("form")).where("form != ''").select("license", F.sha2("form", 256).alias("digest")).distinct()
-    lines = F.split("text", "\n")
-    one_line = F.size("lines") == 1
-    units = F.when(one_line, F.array(F.struct(F.col("text").alias("unit"), F.lit(True).alias("whole")))).otherwise(
-        F.concat(F.transform("lines", lambda line: F.struct(line.alias("unit"), F.lit(False).alias("whole"))), F.array(F.struct(F.col("text").alias("unit"), F.lit(True).alias("whole"))))
-    )
-    read = documents.select("doc_id", "text", lines.alias("lines")).where("text != ''")
-    each = read.select("doc_id", one_line.alias("one_line"), F.explode(units).alias("u")).select("doc_id", "one_line", "u.whole", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
-    found = each.join(known, "digest")
-    is_line = ~F.col("whole") | F.col("one_line")
-    return found.groupBy("doc_id", "license").agg(F.count_if(is_line).alias("n_lines"), F.max("whole").alias("whole_text"))
+    more = documents.sparkSession.createDataFrame(texts, "license string, start string, size int, digest string")
+    known = digests(notices).unionByName(more).distinct()
+    starts = sorted(row.start for row in known.select("start").distinct().collect())
+    read = documents.select("doc_id", "text", F.concat(F.lit("| "), canonical(F.col("text")), F.lit(" ")).alias("form"))
+    each = read.select("doc_id", "text", "form", F.explode(places(F.col("form"), starts)).alias("at"))
+    unit = F.substr("form", F.col("at") + 2, F.col("size") + 1)
+    same = F.startswith(F.substr("form", F.col("at") + 2, F.length("start") + 1), F.concat("start", F.lit(" "))) & unit.endswith(" ") & (F.sha2(F.rtrim(unit), 256) == F.col("digest"))
+    found = each.join(F.broadcast(known), same)
+    whole = F.length(canonical(without_copyright_lines(F.col("text")))) <= F.col("size")
+    return found.groupBy("doc_id", "license").agg(F.count(F.lit(1)).alias("n_lines"), F.max(whole).alias("whole_text"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,9 +1,20 @@
 import re
+import textwrap
 
 from tables import bag, save, save_texts
 
 from shelfwise.llm import licenses, url_filters
 
+MIT = (
+    'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to '
+    'deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or '
+    'sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above '
+    'copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", '
+    'WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND '
+    'NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF '
+    'CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.'
+)
+
 
 def test_licences_are_found_in_other_spellings(spark, tmp_path):
     texts = ["Text before.\nReleased under the MIT Licence\nmore", "RELEASED UNDER THE MIT LICENSE!", "Copyright 2020 Someone\nLicensed under the Apache License, Version 2.0.", "the MIT License is released", "", None, "licensed under the apache license  v. 2.0\nlicensed under the apache license  v. 2.0"]
@@ -11,6 +22,13 @@ def test_licences_are_found_in_other_spellings(spark, tmp_path):
     assert set(found) == {(0, "MIT", 1, False), (1, "MIT", 1, True), (2, "Apache-2.0", 1, True), (6, "Apache-2.0", 2, False)}
 
 
+def test_full_texts_and_notices_within_sentences_are_found(spark, tmp_path):
+    wrapped = ["\n".join(textwrap.wrap(MIT, width, initial_indent=sign, subsequent_indent=sign)) for width, sign in ((40, "# "), (78, " * "), (2000, ""))]
+    texts = [f"MIT License\n\nCopyright (c) 2020 Someone\n\n{text}\n\nmore text" for text in wrapped] + [MIT, MIT[:500], "All code here is released under the MIT License, as is the rest.", "released under the MIT licenses"]
+    found = bag(licenses.document_licenses(spark, save_texts(spark, tmp_path, texts)), "doc_id", "license", "n_lines", "whole_text")
+    assert set(found) == {(0, "MIT", 1, False), (1, "MIT", 1, False), (2, "MIT", 1, False), (3, "MIT", 1, True), (5, "MIT", 1, False)}
+
+
 def parts_of(url):
     """Host and path, by string methods."""
     if url is None or "://" not in url:
