@@ -27,10 +27,17 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: A string that could be a secret: long, and with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+"
 #: Words that name a secret right before it.
 SECRET_WORDS = ["password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "key", "credential", "auth"]
+#: The same, where more may be a part of the word; words like monkey don't name a key.
+NAMES = rf"""(?:(?i:{"|".join(w for w in SECRET_WORDS if w not in ("key", "auth"))})|(?<![A-Za-z])(?i:key|auth)|Key|Auth)["']?\s{{0,8}}"""
+#: Where a text names a secret.  Only texts that do are searched for named secrets.
+NAMING = rf"[=:](?<={NAMES}[=:])"
+#: What stands there: all up to the closing quote, or up to the next blank without the punctuation that ends a clause.  The
+#: short looks back come first: they fail almost everywhere.
+NAMED = rf"""(?<=[\s=:"'])(?<![^\s=:][\s"'])(?!["'\s])(?<={NAMES}[=:]\s{{0,8}}["']?)(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|\S*[^\s.,;)\]}}"'])"""
+#: A string that could be a secret without being named: long, and with a digit.
+LONG = r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+"
 #: How the keys of well-known services begin.
 KEY_STARTS = ["AKIA", "ghp_", "sk_live_", "xoxb-", "AIza"]
 
@@ -97,6 +104,11 @@ def span(match: Column, order: int, kind: str) -> Column:
     return F.struct(match["start"].alias("start"), F.lit(order).alias("kind_order"), match["end"].alias("end"), F.lit(kind).alias("kind"))
 
 
+def candidates(text: Column) -> Column:
+    """The strings of a text that could be secrets; null if there can be none."""
+    return F.when(text.rlike(NAMING), matches(text, f"{NAMED}|{LONG}")).when(text.rlike("[0-9]"), matches(text, LONG))
+
+
 def votes(candidate: Column) -> Column:
     """Each labeler's vote: 1 for a secret, 0 against one."""
     text, before = candidate["match"], F.lower(candidate["before"])
@@ -134,8 +146,7 @@ def train(documents: DataFrame) -> Classifier | None:
     Candidates are counted by their features, of which there are at most 2 ** 7 combinations.  Each combination is an example
     for both classes, weighted by the estimated chance of its votes.
     """
-    read = documents.select("text").where(F.col("text").rlike("[0-9]"))
-    found = read.select(F.explode(matches(F.col("text"), CANDIDATE)).alias("candidate")).groupBy(features(F.col("candidate")).alias("features")).count().collect()
+    found = documents.select(F.explode(candidates(F.col("text"))).alias("candidate")).groupBy(features(F.col("candidate")).alias("features")).count().collect()
     if not found:
         return None
     counts: dict[tuple[int, ...], int] = {}
@@ -153,8 +164,8 @@ def secrets(classifier: Classifier | None, order: int) -> Column:
     if classifier is None:
         return F.array().cast(SPANS)
     score = lambda c: F.aggregate(F.zip_with(features(c), F.lit(classifier.weights), lambda x, w: x * w), F.lit(classifier.bias), lambda s, x: s + x)
-    found = F.transform(F.filter(matches(F.col("text"), CANDIDATE), lambda c: score(c) > 0), lambda c: span(c, order, "secret"))
-    return F.when(F.col("has_digit"), found).otherwise(F.array().cast(SPANS))
+    found = F.transform(F.filter(candidates(F.col("text")), lambda c: score(c) > 0), lambda c: span(c, order, "secret"))
+    return F.coalesce(found, F.array().cast(SPANS))
 
 
 def with_spans(documents: DataFrame) -> DataFrame:

@@ -48,5 +48,17 @@ def test_secrets_are_found_by_votes(spark):
     assert all(found[i] == ["secret"] for i in range(20)) and not any("secret" in found[100 + i] for i in range(40))
 
 
+def test_short_and_odd_passwords_are_found(spark):
+    # All passwords and keys here are made up.
+    passwords = {"password: {}": "hunter2", "db_passwd={}, then": "swordfish", 'my "pwd": "{}" is': "a!b&c", "Token = '{}'": "correct horse", "login with Password:{}.": "x&Y!9-longer-one"}
+    texts = [(i, form.format(p)) for i, (form, p) in enumerate(passwords.items())]
+    others = [(10 + i, f"config: api_key = AKIA{i:04d}QWERTYUIOPAS end") for i in range(20)] + [(100 + i, f"flight number ab-2020-{i:07d} left; monkey: banana") for i in range(40)]
+    for corpus in (texts, texts + others):
+        rows = personal_data.with_spans(spark.createDataFrame(corpus, "doc_id long, text string")).collect()
+        found = {r.doc_id: [r.text[s.start : s.end] for s in r.spans if s.kind == "secret"] for r in rows}
+        assert [found[i] for i in range(5)] == [[p] for p in passwords.values()]
+        assert not any(found.get(100 + i) for i in range(40))
+
+
 def test_empty_table(spark, tmp_path):
     assert personal_data.document_personal_data(spark, save_texts(spark, tmp_path, [])).count() == 0
