@@ -24,8 +24,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the benchmark, whole or with few edits."""
-    leaked = decontamination.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(F.col("doc_id").alias("leaked")).distinct()
+    """The documents that hold no item of the benchmark, whole or with few edits; items that any text may hold don't count."""
+    leaked = decontamination.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("not by_chance").select(F.col("doc_id").alias("leaked")).distinct()
     return docs.join(leaked, docs["doc_id"].eqNullSafe(F.col("leaked")), "left_anti")
 
 
