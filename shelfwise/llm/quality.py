@@ -115,13 +115,14 @@ def distance(counts: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), add), F.lit(0.0)))
 
 
-def judged(documents: DataFrame, carried: list[str], far: float = 0.25, both: tuple[float, float] = (0.12, 0.25), least_words: int = 50) -> DataFrame:
+def judged(documents: DataFrame, carried: list[str], far: float = 0.25, both: tuple[float, float] = (0.1, 0.22), least_words: int = 50, far_short: float = 0.3, least_chars: int = 100) -> DataFrame:
     """The columns of `documents` named in `carried`, with counts, `character_distance`, `word_distance` and `kept`.
 
     `documents` has `text` and `lang`; columns that aren't carried are left out.  Both distances are those of the nearest
     reference language.  A text is not kept if it fails the counts, if its characters are `far` from a language's, or if
     characters and words both exceed the distances in `both`.  One of fewer than `least_words` words says too little about
-    its shares and is kept, as are all if no language has documents.  Repeated rows are judged alike.
+    its words; its characters alone are compared, by `far_short` as they vary more, if there are `least_chars`.  All that pass
+    the counts are kept if no language has documents.  Repeated rows are judged alike.
 
     The counts are written to the shared folder, so texts are taken apart once for both the references and the verdicts.
     """
@@ -138,7 +139,8 @@ def judged(documents: DataFrame, carried: list[str], far: float = 0.25, both: tu
 
     strange = (F.col("character_distance") > far) | (F.col("character_distance") > both[0]) & (F.col("word_distance") > both[1])
     judged = counted.withColumn("character_distance", nearest("characters", 0)).withColumn("word_distance", nearest("common", 1))
-    kept = ~F.col("base_failed") & ((F.col("n_words") < least_words) | ~strange)
+    strange_short = (F.aggregate("characters", F.lit(0), add) >= least_chars) & (F.col("character_distance") > far_short)
+    kept = ~F.col("base_failed") & ~F.when(F.col("n_words") < least_words, strange_short).otherwise(strange)
     return judged.select("own.*", *counts[:-2], "character_distance", "word_distance", kept.alias("kept"))
 
 

@@ -44,5 +44,15 @@ def test_prose_is_kept_and_noise_is_not(spark, tmp_path):
     assert all(kept[i] for i in range(60)) and not any(kept[60 + i] for i in range(5))
 
 
+def test_short_noise_and_tables_are_not_kept(spark, tmp_path):
+    draw = random.Random(9)
+    noise = [" ".join("".join(draw.choice("#$%&*=<>|{}ab") for _ in range(6)) for _ in range(30)) for _ in range(3)]  # made up
+    names = lambda: "".join(draw.choice("aeinorstl") for _ in range(6))
+    tables = [" ".join(f"{names()} {names()} |" for _ in range(60)) for _ in range(3)]
+    texts = [prose(i) for i in range(60)] + [prose(100 + i, 30) for i in range(20)] + noise + tables
+    kept = {r.doc_id: r.kept for r in quality.document_quality(spark, save_texts(spark, tmp_path, texts)).collect()}
+    assert all(kept[i] for i in range(80)) and not any(kept[i] for i in range(80, 86))
+
+
 def test_empty_table(spark, tmp_path):
     assert quality.document_quality(spark, save_texts(spark, tmp_path, [])).count() == 0
