@@ -18,7 +18,7 @@ from shelfwise.operators.stock import store_product_velocity_unsorted, understoc
 from shelfwise.operators.turnover import turnover_classes_unsorted
 from shelfwise.schema import PAIR
 from shelfwise.functions.sqltext import LOG_SQL, exact_mean_sql, exact_ratio_sql
-from shelfwise.operators.replenishment import _DELIVERIES_SQL
+from shelfwise.operators.replenishment import DELIVERIES_SQL
 from shelfwise.operators.sales import _GROSS_SQL
 from shelfwise.operators.stock import STORE_PRODUCT_VELOCITY_SQL, UNDERSTOCK_RATE_SQL
 from shelfwise.operators.turnover import TURNOVER_CLASSES_SQL
@@ -166,7 +166,7 @@ STORE_COMPARISON_SQL = _COMPARISON_SQL.format(
 REGION_COMPARISON_SQL = STORE_COMPARISON_SQL.replace("store_id", "region")
 
 PAIR_SCORECARD_SQL = f"""
-WITH {LOG_SQL}, {_DELIVERIES_SQL}
+WITH {LOG_SQL}, {DELIVERIES_SQL}
 SELECT u.store_id, u.product_id, u.total_days, u.understock_pct, v.avg_units_sold_per_day, v.movement_category,
        l.avg_lag_days, l.deliveries_count
 FROM ({UNDERSTOCK_RATE_SQL}) u

@@ -299,3 +299,5 @@ dim_counts AS (
   UNION ALL SELECT 'inventory_log', 'log_weather_fk', (SELECT count(*) FROM fact WHERE weather_key IS NOT NULL AND weather_key NOT IN (SELECT weather_key FROM dim_weather))
   UNION ALL SELECT 'inventory_log', 'log_season_fk', (SELECT count(*) FROM fact WHERE season_key IS NOT NULL AND season_key NOT IN (SELECT season_key FROM dim_season)))
 SELECT table_name, constraint_name, CAST(violations AS BIGINT) AS violations FROM dim_counts"""
+
+LOG_OF_MODEL_SQL = f"WITH {LOG_SQL} SELECT {', '.join(FEED_COLUMNS)} FROM log"

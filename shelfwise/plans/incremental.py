@@ -136,7 +136,8 @@ class ModelLoader:
         if not pending:
             return
         self._extend_dimensions(reduce(DataFrame.unionAll, [b.of(feed) for b in pending]) if done - {"seed"} else feed)
-        dims = {name: self.dimension(name) for name in DIMENSIONS}
+        # A natural key that is stored twice has its least key in the fact.
+        dims = {name: self.dimension(name).groupBy(*names).agg(F.min(key).alias(key)) for name, (_, names, key) in DIMENSIONS.items()}
         for batch in pending[:max_batches]:
             rows = batch.of(feed).where(all_present(LOG_REQUIRED))
             # Keys first: the newest version per (date, store key, product key) is

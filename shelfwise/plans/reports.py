@@ -12,7 +12,7 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import approx, forecast, insights, model, quality, replenishment, sales, stock, turnover
+from shelfwise.operators import approx, drivers, forecast, insights, model, quality, replenishment, sales, stock, transfers, turnover
 from shelfwise.operators.log import all_present, inventory_log
 from shelfwise.schema import LOG_REQUIRED
 from shelfwise.sources import read_feed, read_table
@@ -130,6 +130,15 @@ def orphan_replenishment_targets(spark: SparkSession, folder: str) -> DataFrame:
     return replenishment.orphan_targets(read_table(spark, folder, "replenishment_targets"), _log(spark, folder))
 
 
+def safety_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return replenishment.safety_stock_levels(_log(spark, folder))
+
+
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    latest = inventory_log(stock.on_latest_date(read_feed(spark, folder).where(all_present(LOG_REQUIRED))))
+    return transfers.stock_transfer_plan(transfers.stock_balances(latest, replenishment.replenishment_targets(_log(spark, folder))))
+
+
 # Turnover
 def monthly_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return turnover.monthly_turnover(_log(spark, folder), month="2022-01-01")
@@ -168,6 +177,10 @@ def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return sales.promotion_uplift(_log(spark, folder))
 
 
+def sales_driver_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.sales_driver_correlation(_log(spark, folder))
+
+
 def price_position(spark: SparkSession, folder: str) -> DataFrame:
     return sales.price_position(_log(spark, folder))
 

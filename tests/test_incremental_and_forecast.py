@@ -61,6 +61,21 @@ def test_later_runs_add_to_what_is_stored(spark, data_dir):
     assert grown.current_fact().count() == known(january)
 
 
+def test_a_natural_key_stored_twice_gives_its_least_key(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    feed = spark.read.parquet(f"{folder}/inventory_feed.parquet").where(F.col("loaded_at") < dt.datetime(2022, 1, 4))
+    stored = seed_tables(spark, folder)
+    facts = []
+    for copies in (False, True):
+        loader = ModelLoader(spark, scratch_path(spark, "inc-twice"))
+        again = {name: df.withColumn(df.columns[0], F.col(df.columns[0]) + 1_000_000) for name, df in stored.items()}
+        loader.seed({name: df.unionByName(again[name]) if copies else df for name, df in stored.items()})
+        loader.load(feed)
+        facts.append(loader.current_fact().where("store_key < 1000000 and product_key < 1000000 and weather_key < 1000000 and season_key < 1000000"))
+    known = facts[0].join(stored["store"], "store_key", "left_semi").join(stored["product"], "product_key", "left_semi").join(stored["weather_condition"], "weather_key", "left_semi").join(stored["season"], "season_key", "left_semi")
+    assert known.count() > 0 and as_bag(known.select(facts[1].columns).collect()) == as_bag(facts[1].collect())
+
+
 def test_unreadable_progress_stops_the_run(spark, data_dir, tmp_path):
     loader = ModelLoader(spark, str(tmp_path))
     (tmp_path / "_progress").mkdir()

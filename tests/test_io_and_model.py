@@ -67,6 +67,36 @@ def test_model_save_refuses_violations(spark):
         jobs.save_star_schema(schema, out)
     with pytest.raises(Exception):
         spark.read.parquet(f"{out}/store").count()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.load_star_schema(spark, out)
+
+
+def test_readers_keep_the_last_model_that_passed(spark):
+    feed = spark.createDataFrame(odd_rows()[:1], FEED_SCHEMA)
+    repeated = spark.createDataFrame(odd_rows()[:1] * 2, FEED_SCHEMA)
+    out = scratch_path(spark, "model")
+    units = lambda: [r.units_sold for r in jobs.load_star_schema(spark, out).fact.collect()]
+    jobs.save_star_schema(model.build_star_schema(feed), out)
+    with pytest.raises(jobs.ConstraintViolation):
+        jobs.save_star_schema(model.raw_model(repeated.withColumn("units_sold", F.lit(50))), out)
+    assert units() == [1]
+    jobs.save_star_schema(model.build_star_schema(feed.withColumn("units_sold", F.lit(77))), out)
+    assert units() == [77]
+
+
+def test_the_fact_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(units):
+        seen.add(1)
+        return units
+
+    schema = model.build_star_schema(spark.createDataFrame(odd_rows()[:1], FEED_SCHEMA))
+    schema.fact = schema.fact.withColumn("inventory", counted("inventory"))
+    # Sorting by range looks at a sample first, in a pass of its own.
+    jobs.save_star_schema(schema, scratch_path(spark, "model"))
+    assert seen.value <= 2
 
 
 def test_clean_model_saves(spark, data_dir):

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import as_bag, duck
-from shelfwise.operators import insights, model, quality, replenishment, sales, stock, turnover
+from shelfwise.operators import drivers, insights, labels, model, quality, replenishment, sales, stock, transfers, turnover
 from shelfwise.plans import incremental, jobs, reports
 from shelfwise.streaming import feed_stream
 
@@ -31,6 +31,10 @@ CASES = {
     "lead_times": (reports.lead_times, replenishment.LEAD_TIMES_SQL),
     "reorder_points": (reports.reorder_points, replenishment.REORDER_POINTS_SQL),
     "reorder_alerts": (reports.reorder_alerts, replenishment.REORDER_ALERTS_SQL),
+    "safety_stock_levels": (reports.safety_stock_levels, replenishment.SAFETY_STOCK_LEVELS_SQL),
+    "stock_transfer_plan": (reports.stock_transfer_plan, transfers.STOCK_TRANSFER_PLAN_SQL),
+    "sales_driver_correlation": (reports.sales_driver_correlation, drivers.SALES_DRIVER_CORRELATION_SQL),
+    "conform_feed_labels": (jobs.conform_feed_labels, labels.CONFORM_FEED_LABELS_SQL),
     "orphan_replenishment_targets": (reports.orphan_replenishment_targets, replenishment.ORPHAN_REPLENISHMENT_TARGETS_SQL),
     "monthly_turnover": (reports.monthly_turnover, turnover.MONTHLY_TURNOVER_SQL),
     "turnover_classes": (reports.turnover_classes, turnover.TURNOVER_CLASSES_SQL),
@@ -58,6 +62,7 @@ CASES = {
     "product_category_changes": (reports.product_category_changes, quality.PRODUCT_CATEGORY_CHANGES_SQL),
     "correction_audit": (reports.correction_audit, quality.CORRECTION_AUDIT_SQL),
     "build_star_schema": (jobs.build_star_schema, model.FACT_INVENTORY_LOG_SQL),
+    "reports_from_stored_model": (jobs.reports_from_stored_model, model.LOG_OF_MODEL_SQL),
     "refresh_replenishment_targets": (jobs.refresh_replenishment_targets, replenishment.REFRESH_REPLENISHMENT_TARGETS_SQL),
     "with_reorder_point": (jobs.with_reorder_point, replenishment.WITH_REORDER_POINT_SQL),
     "incremental_model_load": (incremental.incremental_model_load, incremental.INCREMENTAL_MODEL_LOAD_SQL),
