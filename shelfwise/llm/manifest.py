@@ -61,6 +61,11 @@ def folded(node: str, path: list[str]) -> str:
     return node
 
 
+def in_blocks(nodes: DataFrame, levels: int) -> DataFrame:
+    """The nodes with their `block`, by which they are dealt out: a large tree is spread over many tasks."""
+    return nodes.withColumn("block", F.shiftright("place", levels)).repartition("tree", "block")
+
+
 def reduced(nodes: DataFrame, levels: int) -> DataFrame:
     """Each block as one node of the next level that is cut."""
 
@@ -69,7 +74,7 @@ def reduced(nodes: DataFrame, levels: int) -> DataFrame:
         (root,) = layers(block.sort_values("place")["digest"].tolist(), size, levels)[-1]
         return pd.DataFrame({"tree": [tree], "size": [-(-size >> levels)], "place": [place >> levels], "digest": [root]})
 
-    up = nodes.select("tree", "size", "place", "digest").groupBy("tree", F.shiftright("place", levels)).applyInPandas(reduce, "tree long, size long, place long, digest string")
+    up = in_blocks(nodes.select("tree", "size", "place", "digest"), levels).groupBy("tree", "block").applyInPandas(reduce, "tree long, size long, place long, digest string")
     return up.checkpoint()
 
 
@@ -78,7 +83,8 @@ def with_paths(nodes: DataFrame, outer: DataFrame, levels: int) -> DataFrame:
 
     `outer` (tree, place, path) has the paths of the nodes to which the blocks are reduced.
     """
-    nodes = nodes if "received" in nodes.columns else nodes.withColumn("received", F.col("digest"))
+    nodes = in_blocks(nodes if "received" in nodes.columns else nodes.withColumn("received", F.col("digest")), levels)
+    outer = outer.select("tree", F.col("place").alias("block"), "path").repartition("tree", "block")
 
     def finish(block: pd.DataFrame, outside: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("place", ignore_index=True)
@@ -90,7 +96,7 @@ def with_paths(nodes: DataFrame, outer: DataFrame, levels: int) -> DataFrame:
         return block.assign(path=paths, subroot=subroot, root=folded(top, above), folded_root=roots)
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in nodes.dtypes) + ", path array<string>, subroot string, root string, folded_root string"
-    return nodes.groupBy("tree", F.shiftright("place", levels)).cogroup(outer.select("tree", "place", "path").groupBy("tree", "place")).applyInPandas(finish, schema)
+    return nodes.groupBy("tree", "block").cogroup(outer.groupBy("tree", "block")).applyInPandas(finish, schema)
 
 
 def manifest(records: DataFrame, levels: int = LEVELS) -> DataFrame:
