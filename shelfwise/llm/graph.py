@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from shelfwise.session import ensure_checkpoint_dir
 
 
+#: A step's tasks get about so many edges each, so that small graphs don't leave thousands of tiny files.
+EDGES_PER_TASK = 100_000
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node that has an edge to another in `edges` (a, b); a component is named by its least node.
 
@@ -16,15 +20,16 @@ def components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     links = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct().checkpoint()
-    before = None
+    parts, before = 1 + links.count() // EDGES_PER_TASK, None
+    links = links.coalesce(parts)
     while True:
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return links
         before = state
         both = links.unionByName(links.select(F.col("component").alias("node"), F.col("node").alias("component")))
-        least = both.groupBy("node").agg(F.least(F.min("component"), F.col("node")).alias("least"))
-        large = both.join(least, "node").where("component > node").select(F.col("component").alias("node"), F.col("least").alias("component"))
-        least = large.groupBy("node").agg(F.min("component").alias("least"))
+        least = both.groupBy("node").agg(F.least(F.min("component"), F.col("node")).alias("least")).coalesce(parts)
+        large = both.join(least, "node").where("component > node").select(F.col("component").alias("node"), F.col("least").alias("component")).coalesce(parts)
+        least = large.groupBy("node").agg(F.min("component").alias("least")).coalesce(parts)
         small = large.join(least, "node").where("component != least").select(F.col("component").alias("node"), F.col("least").alias("component"))
-        links = small.unionByName(least.withColumnRenamed("least", "component")).distinct().checkpoint()
+        links = small.unionByName(least.withColumnRenamed("least", "component")).distinct().coalesce(parts).checkpoint()

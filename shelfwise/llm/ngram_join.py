@@ -298,11 +298,13 @@ def missed_links(points: DataFrame, parts: DataFrame, percent: int) -> DataFrame
     """(a, b): the pairs of sets that meet in a key, belong to different components and may be similar.
 
     `points` has set_id, n_shingles, keys and counts, `parts` the components.  Counts are only brought to the keys in which
-    components still meet.
+    components still meet, and of keys in which just the same sets meet, as copies do in hundreds, only to one.
     """
     placed = points.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     met = placed.select("set_id", F.coalesce("component", "set_id").alias("component"), F.explode("keys").alias("key"))
-    mixed_keys = met.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
+    who = [F.bit_xor(F.xxhash64("set_id", F.lit(seed))).alias(f"who{seed}") for seed in (0, 1)]
+    meetings = met.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"), *who).where("x != y")
+    mixed_keys = meetings.groupBy("n", "who0", "who1").agg(F.min("key").alias("key")).select("key")
 
     def search(table: pa.Table) -> pa.Table:
         ids, sizes, parts = (table.column(c).to_numpy() for c in ("set_id", "n_shingles", "component"))
