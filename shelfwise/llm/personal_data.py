@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.expressions import let
+from shelfwise.llm.expressions import in_parts, let, running
 
 LOCAL = r"A-Za-z0-9._%+-"
 #: A pattern for each kind of personal data, in the order in which spans with one start are listed.  Each begins where a run of
@@ -77,16 +77,13 @@ def valid(kind: str, match: Column) -> Column:
 def matches(text: Column, pattern: str) -> Column:
     """The pattern's matches with the places of their code points, `end` exclusive, and up to 24 characters before each."""
     gaps_and_finds = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    found = "array<struct<start:int,end:int,match:string,before:string>>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(found).alias("found"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"), F.right(part["gap"], F.lit(24)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["match"])), lambda a, b: a + b)
+        found = lambda p, end: F.struct((end - F.length(p["match"])).alias("start"), end.alias("end"), p["match"].alias("match"), F.right(p["gap"], F.lit(24)).alias("before"))
+        return F.zip_with(parts, ends, found)
 
-    return F.aggregate(F.filter(gaps_and_finds, lambda p: p["match"].isNotNull()), begin, step, lambda state: state["found"])
+    return let(F.filter(gaps_and_finds, lambda p: p["match"].isNotNull()), placed)
 
 
 def spans_of(kind: str, order: int) -> Column:
@@ -190,14 +187,22 @@ def listed(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of spans that overlap, the first stands for both."""
-    begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-
-    def step(state: Column, s: Column) -> Column:
-        more = F.concat(state["text"], F.substr(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), s["kind"], F.lit("]"))
-        hidden = s["start"] < state["at"]
-        return F.struct(F.when(hidden, state["text"]).otherwise(more).alias("text"), F.greatest(state["at"], s["end"]).alias("at"))
-
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, step, lambda state: F.concat(state["text"], F.substr(text, state["at"] + 1, F.length(text)))))
+    def pieces(ends: Column) -> Column:
+        """What stands before each span that no earlier one reaches, as places in the text, and the span's kind."""
+        reached = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        return F.filter(F.transform(spans, lambda s, i: F.struct(reached(i).alias("from"), s["start"].alias("to"), s["kind"].alias("kind"))), lambda p: p["from"] <= p["to"])
+
+    def joined(some: Column) -> Column:
+        """A few pieces in a row.  Finding a place takes as long as the text before it, so they are taken from a part of the text."""
+        first = F.get(some, F.lit(0))["from"]
+        part = F.substr(text, first + 1, F.element_at(some, -1)["to"] - first)
+        return let(part, lambda near: F.array_join(F.transform(some, lambda p: F.concat(F.substr(near, p["from"] - first + 1, p["to"] - p["from"]), F.lit("["), p["kind"], F.lit("]"))), ""))
+
+    def replaced(ends: Column) -> Column:
+        rest = F.substr(text, F.element_at(ends, -1) + 1, F.length(text))
+        return F.concat(let(pieces(ends), lambda all_pieces: F.array_join(F.transform(in_parts(all_pieces), joined), "")), rest)
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(running(F.transform(spans, lambda s: s["end"]), F.greatest), replaced))
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

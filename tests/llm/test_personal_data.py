@@ -1,6 +1,8 @@
 import hashlib
+import random
 import re
 
+from pyspark.sql import functions as F
 from tables import save_texts
 
 from shelfwise.llm import personal_data
@@ -60,5 +62,33 @@ def test_short_and_odd_passwords_are_found(spark):
         assert not any(found.get(100 + i) for i in range(40))
 
 
+def test_very_many_spans_in_one_text(spark):
+    count = 100_000
+    text = " ".join(f"é{i} user{i}@mail.example" for i in range(count))  # made up
+    found = personal_data.with_spans(spark.createDataFrame([(text,)], "text string"))
+    row = found.select(F.size("spans").alias("n"), F.element_at("spans", -1)["end"].alias("end"), personal_data.redacted(F.col("text"), F.col("spans")).alias("text")).first()
+    assert (row.n, row.end) == (count, len(text))
+    assert row.text == " ".join(f"é{i} [email]" for i in range(count))
+
+
+def test_redaction_equals_a_loop(spark):
+    draw = random.Random(4)
+    rows = []
+    for _ in range(60):
+        text = "".join(draw.choice("aé🙂 ") for _ in range(draw.randint(1, 60)))
+        places = sorted(sorted(draw.choices(range(len(text) + 1), k=2)) for _ in range(draw.randint(0, 12)))
+        rows.append((text, [(a, 0, b, "card") for a, b in places]))
+    want = []
+    for text, spans in rows:
+        shown, at = "", 0
+        for start, _, end, kind in spans:
+            shown += text[at:start] + f"[{kind}]" if start >= at else ""
+            at = max(at, end)
+        want.append(shown + text[at:])
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], f"i int, text string, spans {personal_data.SPANS}")
+    got = frame.select("i", personal_data.redacted(F.col("text"), F.col("spans"))).orderBy("i").collect()
+    assert [r[1] for r in got] == want
+
+
 def test_empty_table(spark, tmp_path):
     assert personal_data.document_personal_data(spark, save_texts(spark, tmp_path, [])).count() == 0
