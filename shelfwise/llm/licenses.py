@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.expressions import let, running
+
 #: Licence notices by SPDX identifier, as their publishers word them.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -23,7 +25,7 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 #: Spellings that licence matching guidelines treat as equal, and the one used here.
-SPELLINGS = [("licence", "license"), ("licenced", "licensed"), ("organisation", "organization"), ("whilst", "while"), ("merchantability", "merchantability"), ("noncommercial", "non commercial"), ("ver", "version"), ("v", "version"), ("copyright  owner", "copyright  holder")]
+SPELLINGS = [("licence", "license"), ("licenced", "licensed"), ("organisation", "organization"), ("whilst", "while"), ("noncommercial", "non commercial"), ("ver", "version"), ("v", "version"), ("copyright  owner", "copyright  holder")]
 #: Longer texts: SPDX identifier, and the first words, length and digest of the canonical form.  Each text is the part that all
 #: copies share, without names, addresses and appendices.
 TEXTS = [
@@ -60,11 +62,19 @@ def digests(texts: DataFrame) -> DataFrame:
 
 
 def places(form: Column, starts: list[str]) -> Column:
-    """How many characters of `form` stand before each of the `starts`, which follow a space."""
-    pieces = F.transform(F.split(form, f"(?= (?:{'|'.join(starts)}) )"), F.length)
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("found"))
-    step = lambda state, size: F.struct((state["at"] + size).alias("at"), F.concat(state["found"], F.array(state["at"] + size)).alias("found"))
-    return F.aggregate(pieces, begin, step, lambda state: F.slice(state["found"], 1, F.size(state["found"]) - 1))
+    """Where one of the `starts` follows a space: how many characters stand before it, and the text from there to the next place."""
+    marked = F.split(form, f"(?= (?:{'|'.join(starts)}) )")
+    later = lambda pieces: F.slice(pieces, 2, F.greatest(F.lit(0), F.size(pieces) - 1))
+    ends = lambda pieces: running(F.transform(pieces, F.length), lambda a, b: a + b)
+    return let(marked, lambda pieces: F.filter(F.zip_with(ends(pieces), later(pieces), lambda at, piece: F.struct(at.alias("at"), piece.alias("piece"))), lambda p: p["piece"].isNotNull()))
+
+
+def possible_copies(form: Column, place: Column, lengths: list[tuple[str, int]]) -> Column:
+    """(size, digest) of the stretch that each known text, given by its start and length, would take up from a place on."""
+    known = F.array(*[F.struct(F.lit(f" {start} ").alias("start"), F.lit(size).alias("size")) for start, size in lengths])
+    stretch = lambda text: let(F.substr(form, place["at"] + 2, text["size"] + 1), lambda unit: F.struct(
+        text["size"].alias("size"), F.when(unit.endswith(" "), F.sha2(F.rtrim(unit), 256)).alias("digest")))
+    return F.transform(F.filter(known, lambda text: F.startswith(F.concat(place["piece"], F.lit(" ")), text["start"])), stretch)
 
 
 def license_matches(documents: DataFrame, notices: DataFrame, texts: list[tuple[str, str, int, str]] = TEXTS) -> DataFrame:
@@ -77,13 +87,15 @@ def license_matches(documents: DataFrame, notices: DataFrame, texts: list[tuple[
     """
     more = documents.sparkSession.createDataFrame(texts, "license string, start string, size int, digest string")
     known = digests(notices).unionByName(more).distinct()
-    starts = sorted(row.start for row in known.select("start").distinct().collect())
+    lengths = sorted((row.start, row["size"]) for row in known.select("start", "size").distinct().collect())
     read = documents.select("doc_id", "text", F.concat(F.lit("| "), canonical(F.col("text")), F.lit(" ")).alias("form"))
-    each = read.select("doc_id", "text", "form", F.explode(places(F.col("form"), starts)).alias("at"))
-    unit = F.substr("form", F.col("at") + 2, F.col("size") + 1)
-    same = F.startswith(F.substr("form", F.col("at") + 2, F.length("start") + 1), F.concat("start", F.lit(" "))) & unit.endswith(" ") & (F.sha2(F.rtrim(unit), 256) == F.col("digest"))
-    found = each.join(F.broadcast(known), same)
-    whole = F.length(canonical(without_copyright_lines(F.col("text")))) <= F.col("size")
+    begun = read.withColumn("places", places(F.col("form"), sorted({start for start, _ in lengths})))
+    copies = F.flatten(F.transform("places", lambda place: possible_copies(F.col("form"), place, lengths)))
+    # Only digests are joined; neither texts nor their canonical forms are copied for each.
+    rest = F.when(F.size("places") > 0, F.length(canonical(without_copyright_lines(F.col("text")))))
+    each = begun.select("doc_id", rest.alias("rest"), F.inline(copies))
+    found = each.join(F.broadcast(known.drop("start")), ["size", "digest"])
+    whole = F.col("rest") <= F.col("size")
     return found.groupBy("doc_id", "license").agg(F.count(F.lit(1)).alias("n_lines"), F.max(whole).alias("whole_text"))
 
 

@@ -29,6 +29,14 @@ def test_full_texts_and_notices_within_sentences_are_found(spark, tmp_path):
     assert set(found) == {(0, "MIT", 1, False), (1, "MIT", 1, False), (2, "MIT", 1, False), (3, "MIT", 1, True), (5, "MIT", 1, False)}
 
 
+def test_digests_are_looked_up_in_a_hash_table(spark, tmp_path):
+    long = "word " * 30_000
+    found = licenses.document_licenses(spark, save_texts(spark, tmp_path, [long + MIT + "\n" + long, long, "Released under the MIT License. " * 5000]))
+    assert set(bag(found, "doc_id", "license", "n_lines", "whole_text")) == {(0, "MIT", 1, False), (2, "MIT", 5000, False)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
 def parts_of(url):
     """Host and path, by string methods."""
     if url is None or "://" not in url:
