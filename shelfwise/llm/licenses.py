@@ -90,10 +90,11 @@ def license_matches(documents: DataFrame, notices: DataFrame, texts: list[tuple[
     lengths = sorted((row.start, row["size"]) for row in known.select("start", "size").distinct().collect())
     read = documents.select("doc_id", "text", F.concat(F.lit("| "), canonical(F.col("text")), F.lit(" ")).alias("form"))
     begun = read.withColumn("places", places(F.col("form"), sorted({start for start, _ in lengths})))
-    copies = F.flatten(F.transform("places", lambda place: possible_copies(F.col("form"), place, lengths)))
+    # The form is made once for each document, not for each place.
+    copies = let(F.col("form"), lambda form: F.flatten(F.transform("places", lambda place: possible_copies(form, place, lengths))))
     # Only digests are joined; neither texts nor their canonical forms are copied for each.
     rest = F.when(F.size("places") > 0, F.length(canonical(without_copyright_lines(F.col("text")))))
-    each = begun.select("doc_id", rest.alias("rest"), F.inline(copies))
+    each = begun.withColumn("rest", rest).select("doc_id", "rest", F.inline(copies))
     found = each.join(F.broadcast(known.drop("start")), ["size", "digest"])
     whole = F.col("rest") <= F.col("size")
     return found.groupBy("doc_id", "license").agg(F.count(F.lit(1)).alias("n_lines"), F.max(whole).alias("whole_text"))
