@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import ensure_checkpoint_dir
 
-
 #: A step's tasks get about so many edges each, so that small graphs don't leave thousands of tiny files.
 EDGES_PER_TASK = 100_000
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes a query's shuffle files as soon as the query has ended.
+
+    Otherwise they stay until the driver collects its garbage, and those of a job's many steps pile up on the executors' disks.
+    Meant for steps whose results are written or checkpointed; results that are fetched bit by bit still need their files.
+    """
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
 
 
 def components(edges: DataFrame) -> DataFrame:

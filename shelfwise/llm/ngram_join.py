@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.graph import components
+from shelfwise.llm.graph import components, short_lived_shuffles
 from shelfwise.session import scratch_path
 
 COORDINATES = 256
@@ -345,23 +345,27 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     count as equal texts.  Sets are told apart by 64 bits: among ten billion different texts about three pairs are taken for equal.
     """
     spark, folder = documents.sparkSession, scratch_path(documents.sparkSession, "ngrams")
-    described(documents, size, percent).write.parquet(f"{folder}/described")
-    known = spark.read.parquet(f"{folder}/described")
-    candidate_links(known).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    known.join(ends(links), "set_id").dropDuplicates(["set_id"]).write.parquet(f"{folder}/points")
-    points = spark.read.parquet(f"{folder}/points")
-    # What may be similar to anything is found by counts alone, so only these texts are turned into sets again.
-    close = possible(links, points, percent).checkpoint()
-    tried = close.unionByName(missed_links(points.drop("doc_id"), components(close), percent)).distinct().checkpoint()
-    sets_of(documents, points.select("set_id", "doc_id").join(ends(tried), "set_id"), size).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    near = verified(tried, sets, percent).checkpoint()
-    missed = missed_links(points.drop("doc_id"), components(near), percent)
-    for a, b in (("a", "b"), ("b", "a")):
-        missed = missed.join(tried.select(F.col("a").alias(a), F.col("b").alias(b)), ["a", "b"], "left_anti")
-    parts = components(near.unionByName(verified(missed, sets, percent)))
+    rows = described(documents, size, percent)
+    with short_lived_shuffles(spark):
+        rows.write.parquet(f"{folder}/described")
+        known = spark.read.parquet(f"{folder}/described")
+        candidate_links(known).write.parquet(f"{folder}/links")
+        links = spark.read.parquet(f"{folder}/links")
+        ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        known.join(ends(links), "set_id").dropDuplicates(["set_id"]).write.parquet(f"{folder}/points")
+        points = spark.read.parquet(f"{folder}/points")
+        # What may be similar to anything is found by counts alone, so only these texts are turned into sets again.
+        close = possible(links, points, percent).checkpoint()
+        tried = close.unionByName(missed_links(points.drop("doc_id"), components(close), percent)).distinct().checkpoint()
+    needed = sets_of(documents, points.select("set_id", "doc_id").join(ends(tried), "set_id"), size)
+    with short_lived_shuffles(spark):
+        needed.write.parquet(f"{folder}/sets")
+        sets = spark.read.parquet(f"{folder}/sets")
+        near = verified(tried, sets, percent).checkpoint()
+        missed = missed_links(points.drop("doc_id"), components(near), percent)
+        for a, b in (("a", "b"), ("b", "a")):
+            missed = missed.join(tried.select(F.col("a").alias(a), F.col("b").alias(b)), ["a", "b"], "left_anti")
+        parts = components(near.unionByName(verified(missed, sets, percent)))
     placed = known.select("doc_id", "n_shingles", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
     return placed.join(first, "component", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
