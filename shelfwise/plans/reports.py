@@ -12,7 +12,7 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import approx, drivers, forecast, insights, model, quality, replenishment, sales, stock, transfers, turnover
+from shelfwise.operators import approx, backtest, drivers, forecast, insights, model, promotions, quality, receipts, replenishment, sales, stock, transfers, turnover
 from shelfwise.operators.log import all_present, inventory_log
 from shelfwise.schema import LOG_REQUIRED
 from shelfwise.sources import read_feed, read_table
@@ -139,6 +139,18 @@ def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
     return transfers.stock_transfer_plan(transfers.stock_balances(latest, replenishment.replenishment_targets(_log(spark, folder))))
 
 
+def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.order_fulfilment(_log(spark, folder), read_table(spark, folder, "goods_receipts"))
+
+
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.stock_reconciliation(_log(spark, folder), read_table(spark, folder, "goods_receipts"))
+
+
+def reorder_policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.reorder_policy_backtest(_log(spark, folder))
+
+
 # Turnover
 def monthly_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return turnover.monthly_turnover(_log(spark, folder), month="2022-01-01")
@@ -173,6 +185,10 @@ def weather_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.weather_sales(_log(spark, folder))
 
 
+def promotion_payoff(spark: SparkSession, folder: str) -> DataFrame:
+    return promotions.promotion_payoff(_log(spark, folder))
+
+
 def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return sales.promotion_uplift(_log(spark, folder))
 

@@ -3,8 +3,8 @@
 import pytest
 
 from conftest import as_bag, duck
-from shelfwise.operators import drivers, insights, labels, model, quality, replenishment, sales, stock, transfers, turnover
-from shelfwise.plans import incremental, jobs, reports
+from shelfwise.operators import drivers, insights, labels, model, quality, receipts, replenishment, sales, stock, transfers, turnover
+from shelfwise.plans import incremental, jobs, reports, sync
 from shelfwise.streaming import feed_stream
 
 CASES = {
@@ -33,6 +33,9 @@ CASES = {
     "reorder_alerts": (reports.reorder_alerts, replenishment.REORDER_ALERTS_SQL),
     "safety_stock_levels": (reports.safety_stock_levels, replenishment.SAFETY_STOCK_LEVELS_SQL),
     "stock_transfer_plan": (reports.stock_transfer_plan, transfers.STOCK_TRANSFER_PLAN_SQL),
+    "order_fulfilment": (reports.order_fulfilment, receipts.ORDER_FULFILMENT_SQL),
+    "stock_reconciliation": (reports.stock_reconciliation, receipts.STOCK_RECONCILIATION_SQL),
+    "log_changes_since_sync": (sync.log_changes_since_sync, sync.LOG_CHANGES_SINCE_SYNC_SQL),
     "sales_driver_correlation": (reports.sales_driver_correlation, drivers.SALES_DRIVER_CORRELATION_SQL),
     "conform_feed_labels": (jobs.conform_feed_labels, labels.CONFORM_FEED_LABELS_SQL),
     "orphan_replenishment_targets": (reports.orphan_replenishment_targets, replenishment.ORPHAN_REPLENISHMENT_TARGETS_SQL),
