@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.graph import components, short_lived_shuffles
-from shelfwise.session import scratch_path
+from shelfwise.llm.graph import components
+from shelfwise.session import scratch_path, short_lived_shuffles
 
 COORDINATES = 256
 LEAF = 16
