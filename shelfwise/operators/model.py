@@ -10,9 +10,9 @@ natural-key order with nulls last:
 * season  ``seasonality``                 -> ``season_key``
 
 The fact is the inventory log with natural keys swapped for surrogate keys and
-measures renamed.  The dimension joins are plain equi-joins; Spark broadcasts a
-dimension only when its measured size is under the broadcast threshold and
-otherwise shuffles, so a large product dimension is safe.
+measures renamed.  The dimensions are stored once, so Spark knows their size: it
+broadcasts one under the broadcast threshold, which leaves the feed's rows where
+they are, and otherwise shuffles, so a large product dimension is safe.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.keys import number_rows
 from shelfwise.operators.log import all_present, inventory_log, latest_versions
 from shelfwise.schema import FACT_COLUMNS, FACT_MEASURES, FEED_COLUMNS, LOG_REQUIRED
+from shelfwise.session import stored
 from shelfwise.functions.sqltext import DIMENSIONS_SQL, LOG_SQL
 
 # name -> (natural key columns in the feed, dimension column names, key column)
@@ -57,7 +58,7 @@ class StarSchema:
 def _dimension(feed: DataFrame, name: str) -> DataFrame:
     source, names, key = DIMENSIONS[name]
     values = feed.select([F.col(s).alias(n) for s, n in zip(source, names)]).distinct()
-    return number_rows(values, names, key)
+    return stored(number_rows(values, names, key), name)
 
 
 def dim_store(feed: DataFrame) -> DataFrame:

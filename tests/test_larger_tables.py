@@ -4,10 +4,36 @@ import time
 
 from pyspark.sql import functions as F
 
+from shelfwise.operators import model
 from shelfwise.plans import jobs
+from shelfwise.schema import FEED_SCHEMA
 from shelfwise.session import scratch_path
 
 
+def made_up_feed(spark, rows=1_000_000):
+    own = {
+        "log_date": "date_add(date'2023-01-01', cast(id % 300 as int))",
+        "store_id": "concat('ST', id % 7)",
+        "product_id": "concat('SKU', id % 11)",
+        "category": "if(id % 3 = 0, 'Toys', ' toys')",
+        "region": "concat('Region ', id % 7 % 2)",
+        "weather_condition": "if(id % 2 = 0, 'Sunny', 'Rainy')",
+        "seasonality": "if(id % 5 = 0, 'Winter', 'Summer')",
+        "loaded_at": "timestamp_micros(1700000000000000 + id)",
+        "source_file": "'daily.csv'",
+    }
+    return spark.range(rows).select(*[F.expr(own.get(f.name, "id % 5")).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA])
+
+
+def joins(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")
+
+
+def test_small_dimensions_do_not_shuffle_the_feed(spark):
+    assert joins(model.fact_inventory_log(made_up_feed(spark))) == (4, 0)
+
+
 def test_an_extract_leaves_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
