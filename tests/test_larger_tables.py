@@ -5,7 +5,7 @@ import time
 from pyspark.sql import functions as F
 
 from shelfwise.operators import model
-from shelfwise.plans import jobs
+from shelfwise.plans import io, jobs
 from shelfwise.schema import FEED_SCHEMA
 from shelfwise.session import scratch_path
 
@@ -34,6 +34,14 @@ def test_small_dimensions_do_not_shuffle_the_feed(spark):
     assert joins(model.fact_inventory_log(made_up_feed(spark))) == (4, 0)
 
 
+def test_csv_exports_are_many_files_that_read_back_in_full(spark):
+    path = scratch_path(spark, "csv-files")
+    rows = spark.range(300_000).coalesce(1)
+    io.export_csv(rows, path)
+    back = io.read_csv_export(spark, path, rows.schema)
+    assert len(back.inputFiles()) == 2 and back.agg(F.count("id"), F.sum("id")).first() == (300_000, 299_999 * 150_000)
+
+
 def test_an_extract_leaves_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
