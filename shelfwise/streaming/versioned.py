@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.log import latest_versions
 
 
 class VersionedTable:
@@ -45,15 +44,24 @@ class VersionedTable:
         """
         return (spark.read.schema(self.schema) if self.schema else spark.read).parquet(self.path)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """Per key, the row with the greatest version (ties broken by later batch)."""
-        return latest_versions(self.changes(spark), self.key, [*self.version, "batch_id"]).drop("batch_id")
+    def current(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """Per key, the row with the greatest version (ties broken by later batch).
+
+        ``only`` holds values of some key columns; keys with other values are left out before anything is compared.
+        """
+        changes = self.changes(spark)
+        if only is not None:
+            changes = changes.join(only, only.columns, "left_semi")
+        return newest_per_key(changes, self.key, [*self.version, "batch_id"]).drop("batch_id")
 
 
 def newest_per_key(rows: DataFrame, key: list[str], version: list[str]) -> DataFrame:
-    """Within one micro-batch, keep the row with the greatest version per key.
+    """Keep the row with the greatest version per key.
 
     An aggregation, so repeated deliveries of one key collapse in each task
-    before the shuffle.
+    before the shuffle.  The row is compared and moved as one value: select the
+    columns needed first, as those not read afterwards are moved as well.
     """
-    return latest_versions(rows, key, version)
+    others = [c for c in rows.columns if c not in {*key, *version}]
+    newest = rows.groupBy(*key).agg(F.max(F.struct(*[c for c in version if c not in key], *others)).alias("_newest"))
+    return newest.select(*key, "_newest.*").select(*rows.columns)

@@ -4,6 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from conftest import as_bag
 from shelfwise.operators import model
 from shelfwise.plans import io, jobs
 from shelfwise.schema import FEED_SCHEMA
@@ -51,3 +52,11 @@ def test_an_extract_leaves_no_shuffle_files(spark):
     while shuffled() - before and time.time() < until:
         time.sleep(0.5)
     assert not shuffled() - before
+
+
+def test_current_rows_of_some_keys_only(spark):
+    table = VersionedTable(scratch_path(spark, "some-keys"), ["store", "day"], ["v"])
+    table.write_batch(spark.createDataFrame([("a", 1, 5, "x"), ("b", 1, 5, "y"), ("a", 2, 1, None)], "store string, day int, v int, note string"), 0)
+    table.write_batch(spark.createDataFrame([("a", 1, 4, "older"), ("a", 2, 1, "same version, later batch")], "store string, day int, v int, note string"), 1)
+    only = spark.createDataFrame([("a",)], "store string")
+    assert as_bag(table.current(spark, only).collect()) == as_bag([("a", 1, 5, "x"), ("a", 2, 1, "same version, later batch")])
