@@ -2,8 +2,10 @@
 
 Each job reads the feed folder as a file stream, handles every micro-batch in
 ``foreachBatch`` with ordinary DataFrame operations, and stores its state in a
-``VersionedTable``.  The stream checkpoint and the per-batch partitions make a
-restart resume where it stopped, with nothing lost or repeated.
+``VersionedTable``.  Versions of one daily record are stored as they arrive and
+compared when the table is read, so storing a batch shuffles nothing.  The stream
+checkpoint and the per-batch partitions make a restart resume where it stopped,
+with nothing lost or repeated.
 
 * ``upsert``: the current version of every daily record (latest ``loaded_at``).
 * ``latest_stock``: per store, region, product and category, the row of the
@@ -26,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.log import all_present
 from shelfwise.schema import FEED_COLUMNS, FEED_SCHEMA, LOG_REQUIRED
+from shelfwise.session import stored
 from shelfwise.streaming.versioned import VersionedTable, newest_per_key
 from shelfwise.functions.sqltext import LOG_SQL
 from shelfwise.operators.sales import DAILY_STORE_SALES_SQL
@@ -161,11 +164,11 @@ def daily_store_sales(stream: DataFrame, root: str) -> VersionedTable:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = newest_per_key(_log_rows(batch), RECORD, ["loaded_at"]).select(*RECORD, "units_sold", "loaded_at")
-        records.write_batch(newest, batch_id)
-        touched = newest.select("store_id", "log_date").distinct()
-        current = records.current(spark).join(touched, ["store_id", "log_date"], "left_semi")
-        recomputed = current.groupBy("store_id", "log_date").agg(
+        records.write_batch(_log_rows(batch).select(*RECORD, "units_sold", "loaded_at"), batch_id)
+        arrived = records.changes(spark).where(F.col("batch_id") == batch_id)
+        # Stored, so that its size is known and the records of other store-days are dropped where they are read.
+        touched = stored(arrived.select("store_id", "log_date").distinct(), "touched-days")
+        recomputed = records.current(spark, touched).groupBy("store_id", "log_date").agg(
             F.sum("units_sold").alias("total_units_sold"), F.count(F.lit(1)).alias("log_rows")
         )
         totals.write_batch(recomputed.withColumn("batch_id_seen", F.lit(batch_id).cast("long")), batch_id)
