@@ -107,8 +107,7 @@ def _alert_job(stream: DataFrame, root: str, flag: Callable[[DataFrame], DataFra
     state = StreamJob(root).table("alerts", RECORD, ["loaded_at"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = newest_per_key(_log_rows(batch), RECORD, ["loaded_at"])
-        state.write_batch(flag(newest), batch_id)
+        state.write_batch(flag(_log_rows(batch)), batch_id)
 
     run_stream(stream, handle, StreamJob(root).checkpoint)
     return state
