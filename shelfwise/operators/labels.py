@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import ensure_checkpoint_dir
+from shelfwise.session import stored
 
 LABEL_COLUMNS = ["region", "category", "weather_condition", "seasonality"]
 #: White space of any script at either end, the no-break space included.
@@ -34,8 +34,8 @@ def agreed_spellings(feed: DataFrame, columns: list[str]) -> DataFrame:
 
 def conform_labels(feed: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:
     """The feed's rows, each label in the spelling that its column agrees on.  Missing labels stay missing."""
-    ensure_checkpoint_dir(feed.sparkSession)
-    spellings = agreed_spellings(feed, columns).checkpoint()
+    # Stored, so that its size is known: a join by label would gather the rows of each label in one task.
+    spellings = stored(agreed_spellings(feed, columns), "spellings")
 
     def look_up(rows: DataFrame, column: str) -> DataFrame:
         own = spellings.where(F.col("column") == column).select(F.col("label").alias(column), F.col("spelling").alias("_spelling"))

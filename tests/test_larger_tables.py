@@ -5,10 +5,11 @@ import time
 from pyspark.sql import functions as F
 
 from conftest import as_bag
-from shelfwise.operators import model
+from shelfwise.operators import labels, model
 from shelfwise.plans import io, jobs
 from shelfwise.schema import FEED_SCHEMA
 from shelfwise.session import scratch_path
+from shelfwise.streaming.versioned import VersionedTable
 
 
 def made_up_feed(spark, rows=1_000_000):
@@ -35,6 +36,10 @@ def test_small_dimensions_do_not_shuffle_the_feed(spark):
     assert joins(model.fact_inventory_log(made_up_feed(spark))) == (4, 0)
 
 
+def test_spellings_do_not_gather_the_rows_of_a_label(spark):
+    assert joins(labels.conform_labels(made_up_feed(spark))) == (4, 0)
+
+
 def test_csv_exports_are_many_files_that_read_back_in_full(spark):
     path = scratch_path(spark, "csv-files")
     rows = spark.range(300_000).coalesce(1)
