@@ -76,10 +76,11 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
-def counted(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+def counted(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> dict[int, bytes]:
     """How many sets of hashes fall on each of PLACES places, over all rows, as eight times the logarithm in a byte.
 
     The table has the same size for any input.  With more hashes than places, only the more frequent ones stand out.
+    Its parts come compressed, and without those that are all zero; `unpacked` makes the table of them where it is used.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,15 +101,21 @@ def counted(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.n
                 sums[part] = sums.get(part, np.zeros(PART, np.int64)) + np.frombuffer(some, np.uint8 if len(some) == PART else np.uint32)
         for part, some in sums.items():
             scaled = np.minimum(np.ceil(8 * np.log2(1 + some)), 255).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([scaled.tobytes()])], names=["part", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([zlib.compress(scaled.tobytes(), 1)])], names=["part", "counts"])
 
-    schema, table = "part long, counts binary", np.zeros((PLACES // PART, PART), np.uint8)
-    for row in rows.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
-        table[row["part"]] = np.frombuffer(row["counts"], np.uint8)
+    schema = "part long, counts binary"
+    return {row["part"]: bytes(row["counts"]) for row in rows.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toLocalIterator()}
+
+
+def unpacked(parts: dict[int, bytes]) -> np.ndarray:
+    """The table of `counted`, with one byte for each of PLACES places."""
+    table = np.zeros((PLACES // PART, PART), np.uint8)
+    for part, packed in parts.items():
+        table[part] = np.frombuffer(zlib.decompress(packed), np.uint8)
     return table.ravel()
 
 
-def ngram_counts(documents: DataFrame, size: int) -> np.ndarray:
+def ngram_counts(documents: DataFrame, size: int) -> dict[int, bytes]:
     """In how many texts the n-grams of each place are."""
     return counted(documents.select("text"), lambda batch: (shingles(text.as_py(), size) for text in batch.column(0)))
 
@@ -122,8 +129,10 @@ def in_any(ids: DataFrame) -> Callable[[Column], Column]:
     marks = ids.sparkSession.sparkContext.broadcast(counted(ids, lambda batch: [hashes_of(batch.column(0))]))
 
     @F.pandas_udf("boolean")
-    def found(numbers: pd.Series) -> pd.Series:
-        return pd.Series(marks.value[hashes_of(numbers) & np.uint64(PLACES - 1)] > 0)
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = unpacked(marks.value)
+        for numbers in batches:
+            yield pd.Series(table[hashes_of(numbers) & np.uint64(PLACES - 1)] > 0)
 
     return found
 
@@ -189,6 +198,7 @@ def described(documents: DataFrame, size: int, percent: int) -> DataFrame:
     known = documents.sparkSession.sparkContext.broadcast(ngram_counts(documents, size) if percent < LEAST_GROUPED else None)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = None if known.value is None else unpacked(known.value)
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.slice(at, 2000)
@@ -197,7 +207,7 @@ def described(documents: DataFrame, size: int, percent: int) -> DataFrame:
                     hashes = shingles(text.as_py(), size)
                     sizes.append(len(hashes))
                     ids.append(set_id(hashes))
-                    keys.append(meeting_keys(hashes, percent, known.value).view(np.int64))
+                    keys.append(meeting_keys(hashes, percent, table).view(np.int64))
                     counts.append(group_counts(hashes))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists(keys, pa.int64()), pa.array(counts, pa.binary())], names=["doc_id", "n_shingles", "set_id", "keys", "counts"])
 

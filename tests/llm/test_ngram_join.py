@@ -64,6 +64,14 @@ def test_similar_sets_always_meet(percent):
             assert len(np.intersect1d(ngram_join.meeting_keys(a, percent, counts), ngram_join.meeting_keys(b, percent, counts)))
 
 
+def test_counts_of_few_texts_are_small_to_send(spark):
+    texts = spark.createDataFrame([("one two three",), ("One two three four",), (None,)], "text string")
+    parts = ngram_join.ngram_counts(texts, 3)
+    assert sum(map(len, parts.values())) < 10_000
+    table = ngram_join.unpacked(parts)
+    assert len(table) == ngram_join.PLACES and sorted(table[table > 0]) == [8, 13]
+
+
 def test_empty_table(spark, tmp_path):
     assert ngram_join.near_duplicate_documents(spark, save_texts(spark, tmp_path, [])).count() == 0
 
