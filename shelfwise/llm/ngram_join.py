@@ -7,8 +7,8 @@ is read from a table of fixed size that counts all n-grams of all texts, so pass
 The group counts of those that meet are points in a tree of bounding boxes.  Two sets can't share more than the sum of the lesser counts, which
 rules out most pairs, box by box; the pairs that are left are verified on the whole sets.
 
-A group of near copies isn't compared pair by pair.  Those that meet are first compared with a few of them only.  Further
-passes then compare, within what meets, just the documents that aren't connected yet.
+A group of near copies isn't compared pair by pair.  Those that meet are first compared with a few of them only.  A further
+pass then compares, within what meets, just the documents that aren't connected yet, and goes on with one link between any two components.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.graph import components
-from shelfwise.session import scratch_path, short_lived_shuffles
+from shelfwise.session import scratch_folder, short_lived_shuffles, stored
 
 COORDINATES = 256
 LEAF = 16
@@ -221,17 +221,19 @@ def set_id(hashes: np.ndarray) -> int | None:
 
 
 def sets_of(documents: DataFrame, needed: DataFrame, size: int) -> DataFrame:
-    """(set_id, shingles), once each, of the documents whose doc_id is in `needed`, and maybe of a few others.
+    """(set_id, shingles, marks), once each, of the documents whose doc_id is in `needed`, and maybe of a few others.
+
+    The marks are the last 16 bits of each n-gram.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), size) for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), lists([s.view(np.int64) for s in sets], pa.int64())], names=["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), lists([s.view(np.int64) for s in sets], pa.int64()), pa.array([s.astype(np.uint16).tobytes() for s in sets], pa.binary())], names=["set_id", "shingles", "marks"])
 
     wanted = in_any(needed.select(F.xxhash64("doc_id")))
     texts = documents.where(wanted(F.xxhash64("doc_id"))).select("text")
-    return texts.mapInArrow(describe, "set_id long, shingles array<long>").where("set_id is not null").dropDuplicates(["set_id"])
+    return texts.mapInArrow(describe, "set_id long, shingles array<long>, marks binary").where("set_id is not null").dropDuplicates(["set_id"])
 
 
 def group_counts(hashes: np.ndarray) -> bytes:
@@ -256,30 +258,51 @@ def star(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return keys[fresh], centres[fresh], sets[fresh]
 
 
-def candidate_links(described_sets: DataFrame) -> DataFrame:
-    """(a, b): each set with a centre of those it meets, without comparing any.
+def meetings(described_sets: DataFrame, percent: int) -> DataFrame:
+    """(place, set_id, centre) of the sets that meet in a key, with one of them as the centre, without comparing any.
 
-    Each task first gathers its own sets around centres, so that of what meets in a key, however many, one set a task goes on.
+    Keys in which the same sets meet, as copies do in hundreds, are one place.  Sets that are alone in a key, or there only with
+    such that can't be similar, are left out.  That is told by two things.  The sizes of similar sets are close.  And where
+    keys are a set's rarest n-grams, the first that two similar sets share is among the first few, the leading ones, of the smaller set.
     """
-    schema = "key long, centre long, set_id long"
 
-    def gather_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(1)
-            key, centre, own = star(keys.flatten().to_numpy(zero_copy_only=False), np.repeat(batch.column(0).to_numpy(zero_copy_only=False), keys.value_lengths().to_numpy(zero_copy_only=False)))
-            key = np.where(own == centre, key, own)  # links are dealt out by their set
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(centre), pa.array(own)], names=["key", "centre", "set_id"])
+            batch = batch.take(pa.array(np.sort(np.unique(batch.column(0).to_numpy(), return_index=True)[1])))
+            ids, sizes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            lengths = batch.column(2).value_lengths().to_numpy().astype(np.int64)
+            leading = sizes + 1 + -2 * percent * sizes // (100 + percent) if percent < LEAST_GROUPED else lengths
+            at = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            sizes = 2 * np.repeat(sizes, lengths) + (at < np.repeat(leading, lengths))
+            yield pa.RecordBatch.from_arrays([batch.column(2).flatten(), pa.array(np.repeat(ids, lengths)), pa.array(sizes)], names=["key", "set_id", "size"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, centre, own = (np.concatenate(c) if c else np.zeros(0, np.int64) for c in zip(*([x.to_numpy(zero_copy_only=False) for x in b.columns] for b in batches))) if (batches := list(batches)) else [np.zeros(0, np.int64)] * 3
-        linked = own != centre
-        _, middle, outer = star(key[~linked], own[~linked])
-        apart = middle != outer
-        a, b = np.concatenate([own[linked], outer[apart]]), np.concatenate([centre[linked], middle[apart]])
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-    stars = described_sets.where("set_id is not null").select("set_id", "keys").mapInArrow(gather_own, schema)
-    return stars.repartition("key").mapInArrow(gather, "a long, b long").distinct()
+        rows = [[column.to_numpy() for column in batch.columns] for batch in batches if len(batch)]
+        if not rows:
+            return
+        keys, sets, sizes = (np.concatenate(column) for column in zip(*rows))
+        order = np.argsort(keys)
+        again = np.diff(keys[order]) == 0
+        order = order[np.append(again, False) | np.concatenate([[False], again])]  # most keys are there only once
+        if not len(order):
+            return
+        order = order[np.lexsort((sets[order], sizes[order], keys[order]))]
+        order = order[np.concatenate([[True], (np.diff(keys[order]) != 0) | (np.diff(sets[order]) != 0)])]
+        keys, sets, sizes, leading = keys[order], sets[order], sizes[order] >> 1, sizes[order] % 2 > 0
+        here, new = np.arange(len(keys)), np.concatenate([[True], np.diff(keys) != 0])
+        smaller = np.concatenate([[-1], np.maximum.accumulate(np.where(leading, here, -1))[:-1]])
+        after_smaller = (smaller >= np.maximum.accumulate(np.where(new, here, 0))) & (100 * sizes[smaller] >= percent * sizes)
+        before_larger = leading & ~np.append(new[1:], True) & (100 * sizes >= percent * np.append(sizes[1:], 0))
+        near = after_smaller | before_larger
+        keys, sets = keys[near], sets[near]
+        if len(keys):
+            first = np.flatnonzero(np.concatenate([[True], np.diff(keys) != 0]))
+            places = np.add.reduceat(mixed(sets.view(np.uint64)), first).view(np.int64)
+            place, centre, own = star(np.repeat(places, np.diff(np.append(first, len(keys)))), sets)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(own), pa.array(centre)], names=["place", "set_id", "centre"])
+
+    known = described_sets.where("set_id is not null").select("set_id", "n_shingles", "keys")
+    return known.mapInArrow(spread, "key long, set_id long, size long").repartition("key").mapInArrow(gather, "place long, set_id long, centre long").distinct()
 
 
 def similar_sizes(inter: Column, a: Column, b: Column, percent: int) -> Column:
@@ -304,26 +327,58 @@ def unconnected_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray,
             yield np.full(len(later), order[i]), order[later]
 
 
-def missed_links(points: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """(a, b): the pairs of sets that meet in a key, belong to different components and may be similar.
+def still_apart(met: DataFrame, parts: DataFrame) -> DataFrame:
+    """(place, set_id, component) of the places in which sets of different components meet; `parts` has the components."""
+    placed = met.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").select("place", "set_id", F.coalesce("component", "set_id").alias("component"))
+    return placed.join(placed.groupBy("place").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("place"), "place")
 
-    `points` has set_id, n_shingles, keys and counts, `parts` the components.  Counts are only brought to the keys in which
-    components still meet, and of keys in which just the same sets meet, as copies do in hundreds, only to one.
-    """
-    placed = points.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
-    met = placed.select("set_id", F.coalesce("component", "set_id").alias("component"), F.explode("keys").alias("key"))
-    who = [F.bit_xor(F.xxhash64("set_id", F.lit(seed))).alias(f"who{seed}") for seed in (0, 1)]
-    meetings = met.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"), *who).where("x != y")
-    mixed_keys = meetings.groupBy("n", "who0", "who1").agg(F.min("key").alias("key")).select("key")
+
+def maybe_linked(met: DataFrame, points: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """The set_id of each set that meets one of another component to which, by their group counts, it may be similar."""
 
     def search(table: pa.Table) -> pa.Table:
         ids, sizes, parts = (table.column(c).to_numpy() for c in ("set_id", "n_shingles", "component"))
-        points = points_of(table.column("counts"))
-        found = [*unconnected_pairs(points, sizes, parts, percent)]
-        a, b = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"a": ids[a], "b": ids[b]})
+        found = np.zeros(len(ids), bool)
+        for a, b in unconnected_pairs(points_of(table.column("counts")), sizes, parts, percent):
+            found[a] = found[b] = True
+        return pa.table({"set_id": ids[found]})
+
+    return still_apart(met, parts).join(points.drop("doc_id"), "set_id").groupBy("place").applyInArrow(search, "set_id long").distinct()
+
+
+def links_between(marks: list[np.ndarray], parts: np.ndarray, percent: int, every: bool) -> Iterator[tuple[int, int]]:
+    """Pairs of sets of different components that are similar if equal marks, 16 bits of each n-gram, mean equal n-grams.
+
+    A pair connects its components, and no other pair of these is returned, unless `every` one is wanted.
+    """
+    sizes, parts, marked = np.array([len(m) for m in marks]), parts.copy(), np.zeros(1 << 16, bool)
+    order = np.argsort(sizes, kind="stable")
+    ends = np.searchsorted(sizes[order], 100 * sizes[order] // percent, "right")
+    for at, i in enumerate(order):
+        others = order[at + 1 : ends[at]]
+        others = others[parts[others] != parts[i]]
+        if len(others):
+            marked[marks[i]] = True
+            shared = np.add.reduceat(marked[np.concatenate([marks[j] for j in others])], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            marked[marks[i]] = False
+            for j in others[(100 + percent) * shared >= percent * (sizes[others] + sizes[i])]:
+                if every or parts[j] != parts[i]:
+                    yield i, j
+                if not every:
+                    parts[parts == parts[j]] = parts[i]
+
+
+def missed_links(met: DataFrame, sets: DataFrame, parts: DataFrame, percent: int, every: bool) -> DataFrame:
+    """(a, b): pairs of sets that meet, belong to different components and are similar by their marks, as `links_between` has them."""
+
+    def search(table: pa.Table) -> pa.Table:
+        ids, marks = table.column("set_id").to_numpy(), [np.frombuffer(m, np.uint16) for m in table.column("marks").to_pylist()]
+        found = np.array([*links_between(marks, table.column("component").to_numpy(), percent, every)], np.int64).reshape(-1, 2)
+        pairs = np.sort(ids[found], axis=1)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return met.join(mixed_keys, "key").join(points.drop("keys"), "set_id").groupBy("key").applyInArrow(search, "a long, b long").distinct()
+    apart = still_apart(met.join(sets.select("set_id"), "set_id", "left_semi"), parts)
+    return apart.join(sets.select("set_id", "marks"), "set_id").groupBy("place").applyInArrow(search, "a long, b long").distinct()
 
 
 def possible(links: DataFrame, points: DataFrame, percent: int) -> DataFrame:
@@ -342,6 +397,7 @@ def possible(links: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 
 def verified(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links whose whole sets are similar."""
+    sets = sets.join(links.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id", "left_semi")
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = links.join(side("a"), "a").join(side("b"), "b")
     return both.where(similar_sizes(F.size(F.array_intersect("a_set", "b_set")), F.size("a_set"), F.size("b_set"), percent)).select("a", "b")
@@ -354,31 +410,38 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     what links connect, named by its least doc_id.  A null or empty text has no n-grams and is alone.  Repeated rows stay and
     count as equal texts.  Sets are told apart by 64 bits: among ten billion different texts about three pairs are taken for equal.
     """
-    spark, folder = documents.sparkSession, scratch_path(documents.sparkSession, "ngrams")
-    rows = described(documents, size, percent)
-    with short_lived_shuffles(spark):
-        rows.write.parquet(f"{folder}/described")
-        known = spark.read.parquet(f"{folder}/described")
-        candidate_links(known).write.parquet(f"{folder}/links")
-        links = spark.read.parquet(f"{folder}/links")
-        ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        known.join(ends(links), "set_id").dropDuplicates(["set_id"]).write.parquet(f"{folder}/points")
-        points = spark.read.parquet(f"{folder}/points")
-        # What may be similar to anything is found by counts alone, so only these texts are turned into sets again.
-        close = possible(links, points, percent).checkpoint()
-        tried = close.unionByName(missed_links(points.drop("doc_id"), components(close), percent)).distinct().checkpoint()
-    needed = sets_of(documents, points.select("set_id", "doc_id").join(ends(tried), "set_id"), size)
-    with short_lived_shuffles(spark):
-        needed.write.parquet(f"{folder}/sets")
-        sets = spark.read.parquet(f"{folder}/sets")
-        near = verified(tried, sets, percent).checkpoint()
-        missed = missed_links(points.drop("doc_id"), components(near), percent)
-        for a, b in (("a", "b"), ("b", "a")):
-            missed = missed.join(tried.select(F.col("a").alias(a), F.col("b").alias(b)), ["a", "b"], "left_anti")
-        parts = components(near.unionByName(verified(missed, sets, percent)))
-    placed = known.select("doc_id", "n_shingles", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    first = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
-    return placed.join(first, "component", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+    spark = documents.sparkSession
+    with scratch_folder(spark, "ngrams") as folder:
+
+        def kept(table: DataFrame, name: str) -> DataFrame:
+            table.write.parquet(f"{folder}/{name}")
+            return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+        rows = described(documents, size, percent)
+        with short_lived_shuffles(spark):
+            known = kept(rows, "described")
+            met = kept(meetings(known, percent), "met")
+            points = kept(known.drop("keys").join(met.select("set_id").distinct(), "set_id").dropDuplicates(["set_id"]), "points")
+            # What may be similar to anything is found by counts alone, so only these texts are turned into sets again.
+            links = met.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
+            close = kept(possible(links, points, percent), "close")
+            ends = close.select(F.explode(F.array("a", "b")).alias("set_id"))
+            tried = ends.unionByName(maybe_linked(met, points, components(close), percent)).distinct().checkpoint()
+        needed = sets_of(documents, points.select("set_id", "doc_id").join(tried, "set_id"), size)
+        with short_lived_shuffles(spark):
+            sets = kept(needed, "sets")
+            near = verified(close, sets, percent).checkpoint()
+            for every in (False, True):
+                missed = kept(missed_links(met, sets, components(near), percent, every), f"missed_{every}")
+                linked = verified(missed, sets, percent).checkpoint()
+                near = near.unionByName(linked)
+                # A pair that only seemed similar may have hidden others, so then all are compared.
+                if linked.count() == missed.count():
+                    break
+            parts = components(near).withColumnRenamed("node", "set_id")
+            placed = known.select("doc_id", "n_shingles", "set_id").join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+            first = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
+            return stored(placed.join(first, "component", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")), "groups")
 
 
 def one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

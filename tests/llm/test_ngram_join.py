@@ -6,6 +6,7 @@ import pytest
 from tables import bag, save_texts
 
 from shelfwise.llm import ngram_join
+from shelfwise.session import ensure_checkpoint_dir
 
 
 def set_of(text, size):
@@ -82,3 +83,22 @@ def test_one_of_each_keeps_whole_rows_once(spark):
     got = ngram_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string, key string"))
     assert got.columns == ["doc_id", "text", "key"]
     assert bag(got, "doc_id", "text", "key") == bag(spark.createDataFrame([rows[0], rows[2], rows[4], rows[5]], got.schema), "doc_id", "text", "key")
+
+
+def test_many_similar_sets_need_few_links():
+    draw = np.random.default_rng(5)
+    base = draw.integers(0, 1 << 16, 300).astype(np.uint16)
+    marks = [np.concatenate([base[: 300 - i % 7], draw.integers(0, 1 << 16, i % 7).astype(np.uint16)]) for i in range(60)]
+    marks.append(draw.integers(0, 1 << 16, 300).astype(np.uint16))
+    few = [*ngram_join.links_between(marks, np.arange(61), 80, every=False)]
+    assert len(few) == 59 and {i for pair in few for i in pair} == set(range(60))
+    assert len([*ngram_join.links_between(marks, np.arange(61), 80, every=True)]) == 60 * 59 // 2
+
+
+def test_working_files_are_deleted(spark):
+    texts = spark.createDataFrame([(i, " ".join(f"word{j}" for j in range(i, 90))) for i in range(5)], "doc_id long, text string")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(ensure_checkpoint_dir(spark))
+    names = lambda: {f.getPath().getName() for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)}
+    before = names()
+    assert {row["component_id"] for row in ngram_join.near_duplicates(texts).collect()} == {0}
+    assert not [name for name in names() - before if "ngrams" in name]
