@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import decontamination, ngram_join, packing, personal_data, quality
-from shelfwise.session import scratch_path
+from shelfwise.session import scratch_path, small_batches, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no item of the benchmark, whole or with few edits; items that any text may hold don't count."""
-    leaked = decontamination.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("not by_chance").select(F.col("doc_id").alias("leaked")).distinct()
+    found = decontamination.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("not by_chance")
+    with small_batches(spark):
+        leaked = stored(found.select(F.col("doc_id").alias("leaked")).distinct(), "leaked")  # a few ids, so no text is shuffled to join them
     return docs.join(leaked, docs["doc_id"].eqNullSafe(F.col("leaked")), "left_anti")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.graph import components
-from shelfwise.session import scratch_folder, short_lived_shuffles, stored
+from shelfwise.session import scratch_folder, short_lived_shuffles, small_batches, stored
 
 COORDINATES = 256
 LEAF = 16
@@ -417,9 +417,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
             table.write.parquet(f"{folder}/{name}")
             return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
-        rows = described(documents, size, percent)
+        with small_batches(spark):
+            rows = described(documents, size, percent)
+            with short_lived_shuffles(spark):
+                known = kept(rows, "described")
         with short_lived_shuffles(spark):
-            known = kept(rows, "described")
             met = kept(meetings(known, percent), "met")
             points = kept(known.drop("keys").join(met.select("set_id").distinct(), "set_id").dropDuplicates(["set_id"]), "points")
             # What may be similar to anything is found by counts alone, so only these texts are turned into sets again.
@@ -429,7 +431,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
             tried = ends.unionByName(maybe_linked(met, points, components(close), percent)).distinct().checkpoint()
         needed = sets_of(documents, points.select("set_id", "doc_id").join(tried, "set_id"), size)
         with short_lived_shuffles(spark):
-            sets = kept(needed, "sets")
+            with small_batches(spark):
+                sets = kept(needed, "sets")
             near = verified(close, sets, percent).checkpoint()
             for every in (False, True):
                 missed = kept(missed_links(met, sets, components(near), percent, every), f"missed_{every}")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm.vocabulary import WORD, Remembered, byte_letters, parts, read_vocabulary, tokenizer_path
-from shelfwise.session import scratch_path
+from shelfwise.session import scratch_path, small_batches
 
 END_OF_TEXT = bytes(4)
 MEMBER = "struct<doc_id:{kind},piece:int,start:long,length:long,ids_crc32:long>"
@@ -140,7 +140,8 @@ def pack(spark: SparkSession, pieces: DataFrame, size: int, full: float = 0.995,
     kind = pieces.schema["doc_id"].dataType.simpleString()
     member = MEMBER.format(kind=kind)
     base = scratch_path(spark, "packing")
-    pieces.write.parquet(f"{base}/pieces")
+    with small_batches(spark):
+        pieces.write.parquet(f"{base}/pieces")
     item = F.struct("doc_id", "piece", "start", "length", "ids_crc32").cast(member)
     items = spark.read.parquet(f"{base}/pieces").select(F.array(item).alias("members"), F.col("length").alias("used"), F.lit(False).alias("finished"))
     tasks = max(1, ceil(items.count() / items_per_task))

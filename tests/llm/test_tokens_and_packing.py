@@ -2,12 +2,15 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tables import bag, save_texts
 from tokenizers import Tokenizer
 
 from shelfwise.llm import packing, token_counts
 from shelfwise.llm.vocabulary import tokenizer_path
+from shelfwise.session import BATCH_BYTES
 
 TEXTS = [
     "The cat's  hat,\n\n it'll do 123 456.", "", None, " ", "  leading", "trailing  ", "tab\t x \u00a0y\u3000 z", "<|endoftext|>", "a<|endoftext|> b <|endoftext|>",
@@ -64,3 +67,16 @@ def test_empty_table_packs_into_nothing(spark, tmp_path):
     folder = save_texts(spark, tmp_path, [])
     assert packing.packed_training_sequences(spark, folder).count() == 0
     assert token_counts.document_token_counts(spark, folder).count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def one_piece(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (0, 0, 0, 1, batch.nbytes)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    texts = spark.range(0, 4000, 1, 1).select(F.expr("repeat('word ', 1000)").alias("text"))
+    batches = texts.mapInArrow(one_piece, "doc_id long, piece long, start long, length long, ids_crc32 long")
+    before = spark.conf.get(BATCH_BYTES)
+    sizes = [m.ids_crc32 for row in packing.pack(spark, batches, 2048).collect() for m in row.members]
+    assert sum(sizes) > 20_000_000 and max(sizes) < 3_000_000
+    assert spark.conf.get(BATCH_BYTES) == before
