reorder_policy_backtest: sort each pair's history once, not six times

Symptom: The backtest sorts the whole log many times and spills to disk when a task's share of the log outgrows its memory.
Evidence: Over 0.10 GB the plan has 12 sorts, 13 exchanges and 4 windows. Three stages each work out the same lead times from 2.7 million rows, with two sorts each, and every day is sorted and sent to Python once per reorder rule. The replay holds up to 252 MB in a task.
Fix: Orders and deliveries are matched in one sort order. Lead times and average sales are worked out once, stored with one row per pair and used by both rules. A pair's days go to Python once for both rules.
Effect: at 1 GB of input CPU 1991 -> 1195 s, shuffle 4.62 -> 4.59 GB, spill 0.08 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 90 -> 48 s, peak JVM execution memory of a task 1141 -> 570 MB; at 6 GB of input CPU 10133 -> 6193 s, shuffle 31.17 -> 30.20 GB, spill 2.39 -> 0.00 GB, read 5.91 -> 5.94 GB, longest task 101 -> 56 s, peak JVM execution memory of a task 1208 -> 638 MB; with hot keys, at 1 GB of input CPU 1878 -> 1225 s, shuffle 4.60 -> 4.57 GB, spill 0.08 -> 0.00 GB, read 0.98 -> 0.99 GB, longest task 86 -> 48 s, peak JVM execution memory of a task 1141 -> 570 MB.

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import ratio
-from shelfwise.operators.replenishment import reorder_points, safety_stock_levels
+from shelfwise.operators.replenishment import average_daily_sales, lead_times, reorder_points, safety_stock_levels
 from shelfwise.schema import PAIR
+from shelfwise.session import stored
 
 LOT_DAYS = 7
+POLICIES = ["fixed", "spread"]
 REPLAYED = "store_id string, product_id string, policy string, tested_days long, demand_units long, lost_units long, short_days long, orders long, stock_days long"
 
 
@@ -40,11 +42,15 @@ def replay(demand: list[int], point: int, lot: int, lead: int) -> tuple[int, int
 
 
 def reorder_policies(history: DataFrame) -> DataFrame:
-    """(pair, policy, point, lot, lead) under both rules, learnt from `history`; pairs without a point or sales have none."""
-    fixed = reorder_points(history).select(*PAIR, F.lit("fixed").alias("policy"), "avg_daily_demand", "avg_lag_days", F.col("reorder_point").cast("long").alias("point"))
-    spread = safety_stock_levels(history).select(*PAIR, F.lit("spread").alias("policy"), "avg_daily_demand", "avg_lag_days", F.round("reorder_point").cast("long").alias("point"))
-    known = fixed.unionByName(spread).where("point is not null and avg_daily_demand > 0")
-    return known.select(*PAIR, "policy", "point", F.ceil(LOT_DAYS * F.col("avg_daily_demand")).cast("long").alias("lot"), F.ceil("avg_lag_days").cast("long").alias("lead"))
+    """(pair, point under each rule, lot, lead), learnt from `history`; pairs without any point or sales have none.
+
+    Both rules need the lead times and average sales, so these are stored, with one row for each pair.
+    """
+    leads, sales = stored(lead_times(history), "lead-times"), stored(average_daily_sales(history), "average-sales")
+    fixed = reorder_points(history, leads, sales=sales).withColumn("fixed", F.col("reorder_point").cast("long"))
+    spread = safety_stock_levels(history, leads=leads, sales=sales).select(*PAIR, F.round("reorder_point").cast("long").alias("spread"))
+    known = fixed.join(spread, PAIR).where("coalesce(fixed, spread) is not null and avg_daily_demand > 0")
+    return known.select(*PAIR, *POLICIES, F.ceil(LOT_DAYS * F.col("avg_daily_demand")).cast("long").alias("lot"), F.ceil("avg_lag_days").cast("long").alias("lead"))
 
 
 def reorder_policy_backtest(log: DataFrame, start: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
@@ -62,8 +68,9 @@ def reorder_policy_backtest(log: DataFrame, start: dt.date = dt.date(2023, 1, 1)
         demand = [0] * (max(places) + 1)
         for place, units in zip(places, days["demand"]):
             demand[place] = int(units)
-        point, lot, lead = (int(days[c].iloc[0]) for c in ("point", "lot", "lead"))
-        return pd.DataFrame([(*key, len(demand), sum(demand), *replay(demand, point, lot, lead))])
+        lot, lead = int(days["lot"].iloc[0]), int(days["lead"].iloc[0])
+        points = {policy: days[policy].iloc[0] for policy in POLICIES}
+        return pd.DataFrame([(*key, policy, len(demand), sum(demand), *replay(demand, int(point), lot, lead)) for policy, point in points.items() if pd.notna(point)])
 
-    replayed = daily.join(policies, PAIR).groupBy(*PAIR, "policy").applyInPandas(replay_pair, REPLAYED)
+    replayed = daily.join(policies, PAIR).groupBy(*PAIR).applyInPandas(replay_pair, REPLAYED)
     return replayed.withColumn("avg_stock", ratio("stock_days", "tested_days")).drop("stock_days")

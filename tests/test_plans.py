@@ -45,6 +45,11 @@ def test_pair_windows_share_one_shuffle(spark, data_dir):
     assert len([line for line in text.splitlines() if "hashpartitioning(store_id" in line and "log_date" not in line]) == 1
 
 
+def test_pair_windows_share_one_sort(spark, data_dir):
+    log = inventory_log(read_feed(spark, f"{data_dir}/sf0.001"))
+    assert plan(replenishment.order_deliveries(log)).count("Sort (") == 1
+
+
 def test_copies_collapse_before_the_shuffle(spark, data_dir):
     text = plan(stock.understock_rate(inventory_log(read_feed(spark, f"{data_dir}/sf0.001"))))
     assert "partial_max_by" in text
