@@ -15,14 +15,15 @@ with nothing lost or repeated.
   point); a correction that removes the shortfall removes the alert.
 * ``daily_store_sales``: totals per store and day; each batch recomputes the
   store-days it touched from the current records, so late rows and
-  corrections replace earlier contributions.
+  corrections replace earlier contributions.  Of the stored records it reads
+  the files that reach the touched days, not the whole history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -155,6 +156,12 @@ def reorder_alerts(stream: DataFrame, targets: DataFrame, root: str) -> Versione
     return _alert_job(stream, root, flag)
 
 
+def between_days_of(days: DataFrame) -> Column:
+    """Whether ``log_date`` lies between the first and the last one of ``days``; never, if there are none."""
+    first, last = days.agg(F.unix_date(F.min("log_date")), F.unix_date(F.max("log_date"))).first()
+    return F.col("log_date").between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+
+
 def daily_store_sales(stream: DataFrame, root: str) -> VersionedTable:
     """Units sold and log rows per store and day, maintained as records arrive."""
     job = StreamJob(root)
@@ -167,7 +174,7 @@ def daily_store_sales(stream: DataFrame, root: str) -> VersionedTable:
         arrived = records.changes(spark).where(F.col("batch_id") == batch_id)
         # Stored, so that its size is known and the records of other store-days are dropped where they are read.
         touched = stored(arrived.select("store_id", "log_date").distinct(), "touched-days")
-        recomputed = records.current(spark, touched).groupBy("store_id", "log_date").agg(
+        recomputed = records.current(spark, touched, between_days_of(touched)).groupBy("store_id", "log_date").agg(
             F.sum("units_sold").alias("total_units_sold"), F.count(F.lit(1)).alias("log_rows")
         )
         totals.write_batch(recomputed.withColumn("batch_id_seen", F.lit(batch_id).cast("long")), batch_id)

@@ -14,7 +14,7 @@ state does not depend on the order in which late or corrected rows arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,12 +44,15 @@ class VersionedTable:
         """
         return (spark.read.schema(self.schema) if self.schema else spark.read).parquet(self.path)
 
-    def current(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+    def current(self, spark: SparkSession, only: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         """Per key, the row with the greatest version (ties broken by later batch).
 
         ``only`` holds values of some key columns; keys with other values are left out before anything is compared.
+        ``within`` is a condition on key columns.  Files that hold no row which meets it are not read.
         """
         changes = self.changes(spark)
+        if within is not None:
+            changes = changes.where(within)
         if only is not None:
             changes = changes.join(only, only.columns, "left_semi")
         return newest_per_key(changes, self.key, [*self.version, "batch_id"]).drop("batch_id")
